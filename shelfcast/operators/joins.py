@@ -1,0 +1,16 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.settings import BROADCAST_MAX_ROWS
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast only after counting that it holds at most
+    ``max_rows`` rows; otherwise leave the join to a shuffle (with adaptive
+    skew handling).  The count reads at most ``max_rows + 1`` rows."""
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
