@@ -36,14 +36,17 @@ def manifest_versions(manifest: DataFrame) -> DataFrame:
     )
 
 
-def newest_acceptable_versions(landing: DataFrame, manifest: DataFrame) -> DataFrame:
+def newest_acceptable_versions(landing: DataFrame, manifest: DataFrame,
+                               versions: DataFrame | None = None) -> DataFrame:
     """(source_file, source_mtime) of each file's newest landed version, kept
     only when that version's header is acceptable.
 
-    The aggregate runs map-side on two narrow columns, so the result is as
-    small as the number of files, whatever the row count.
+    ``versions`` lists the landed versions to choose from (default: those of
+    ``landing``).  The aggregate runs map-side on two narrow columns, so the
+    result is as small as the number of files, whatever the row count.
     """
-    newest = landing.groupBy("source_file").agg(F.max("source_mtime").alias("source_mtime"))
+    seen = landing.select(*VERSION_KEYS) if versions is None else versions.select(*VERSION_KEYS)
+    newest = seen.groupBy("source_file").agg(F.max("source_mtime").alias("source_mtime"))
     return (
         newest.join(manifest_versions(manifest), VERSION_KEYS, "inner")
         .where(header_ok(F.col("header")))
@@ -51,9 +54,9 @@ def newest_acceptable_versions(landing: DataFrame, manifest: DataFrame) -> DataF
     )
 
 
-def current_rows(landing: DataFrame, manifest: DataFrame) -> DataFrame:
+def current_rows(landing: DataFrame, manifest: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Landed rows of the newest acceptable version of each file."""
-    keep = broadcast_if_small(newest_acceptable_versions(landing, manifest))
+    keep = broadcast_if_small(newest_acceptable_versions(landing, manifest, versions))
     return landing.join(keep, VERSION_KEYS, "left_semi")
 
 
@@ -83,13 +86,14 @@ def latest_per_key(df: DataFrame, keys=("store_id", "item_id", "date")) -> DataF
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def valid_current_rows(landing: DataFrame, manifest: DataFrame) -> DataFrame:
+def valid_current_rows(landing: DataFrame, manifest: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Rows passing the version, date and completeness rules, before the
     one-row-per-key step, with canonical names and lineage columns."""
-    return to_canonical(current_rows(landing, manifest)).where(complete())
+    return to_canonical(current_rows(landing, manifest, versions)).where(complete())
 
 
-def build_silver(landing: DataFrame, manifest: DataFrame, lineage: bool = False) -> DataFrame:
+def build_silver(landing: DataFrame, manifest: DataFrame, lineage: bool = False,
+                 versions: DataFrame | None = None) -> DataFrame:
     """Silver from landed rows and the file manifest.
 
     Rows are hash-partitioned once by series (store, item); that single
@@ -97,7 +101,7 @@ def build_silver(landing: DataFrame, manifest: DataFrame, lineage: bool = False)
     later (gold features), because a partitioning on (store, item) also
     clusters (store, item, date).
     """
-    rows = valid_current_rows(landing, manifest).repartition(*SERIES_KEYS)
+    rows = valid_current_rows(landing, manifest, versions).repartition(*SERIES_KEYS)
     picked = latest_per_key(rows)
     cols = list(SILVER_COLUMNS) + (list(LINEAGE_COLUMNS) if lineage else [])
     return picked.select(*cols)

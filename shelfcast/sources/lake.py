@@ -76,13 +76,13 @@ class Lake:
 
 def shared_root(spark: SparkSession) -> str:
     """Base folder for written tables: the session's lake-root setting, else
-    the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    root = spark.conf.get(LAKE_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            f"No shared folder to write to: set {LAKE_ROOT_CONF} or spark.checkpoint.dir"
-        )
-    return root
+    the cluster's shared checkpoint folder (``spark.checkpoint.dir``), else
+    the SQL warehouse folder where Spark puts managed tables."""
+    for key in (LAKE_ROOT_CONF, "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+        root = spark.conf.get(key, None)
+        if root:
+            return root
+    raise RuntimeError(f"No shared folder to write to: set {LAKE_ROOT_CONF} or spark.checkpoint.dir")
 
 
 def new_lake(spark: SparkSession, prefix: str = "lake") -> Lake:
