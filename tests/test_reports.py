@@ -60,3 +60,11 @@ CASES = [
 def test_matches_sql(spark, scale, fn, sql, key):
     folder = os.path.join(data_root(), scale)
     assert_matches(fn(spark, folder), folder, sql, key, rel=1e-7, abs_=1e-6)
+
+
+def test_training_set_matches_sql(spark):
+    from shelfcast.plans import modeling, modeling_sql
+
+    folder = os.path.join(data_root(), "sf0.01")
+    assert_matches(modeling.training_set(spark, folder), folder, modeling_sql.TRAINING_SET_SQL,
+                   ["store_id", "item_id", "date"])
