@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,13 @@ from shelfcast.settings import BROADCAST_MAX_ROWS
 def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``small`` for broadcast only after counting that it holds at most
     ``max_rows`` rows; otherwise leave the join to a shuffle (with adaptive
-    skew handling).  The count reads at most ``max_rows + 1`` rows."""
-    n = small.limit(max_rows + 1).count()
+    skew handling).
+
+    The frame is persisted before counting, so the count and the join share
+    one computation of it (callers pass aggregates bounded by the number of
+    files, dates or versions, never raw rows).  Persisted blocks lost with an
+    executor are recomputed from the plan.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.count()
     return F.broadcast(small) if n <= max_rows else small

@@ -91,4 +91,4 @@ SPLIT_THRESHOLD = "cccd"
 LATE_AFTER_DAYS = 9
 
 # Upper bound on rows of a side that may be broadcast after a runtime count.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
