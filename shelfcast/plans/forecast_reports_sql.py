@@ -51,3 +51,17 @@ a AS (SELECT DISTINCT store_id FROM silver WHERE date = (SELECT d FROM d))
 SELECT (SELECT d FROM d) AS forecast_date, coalesce(f.store_id, a.store_id) AS store_id,
        f.store_id IS NOT NULL AS in_forecast, a.store_id IS NOT NULL AS in_actuals
 FROM f FULL JOIN a ON f.store_id = a.store_id WHERE f.store_id IS NULL OR a.store_id IS NULL"""
+
+LAYER_STATUS_SQL = """
+WITH committed AS (SELECT DISTINCT file_path, file_mtime FROM load_history WHERE status = 'committed'),
+bronze AS (SELECT l.* FROM sales_landing l
+           WHERE EXISTS (SELECT 1 FROM committed c WHERE c.file_path = l.source_file AND c.file_mtime = l.source_mtime)),
+""" + SILVER_CTE[len("WITH"):].replace("FROM sales_landing", "FROM bronze") + """,
+""" + CURRENT_FORECAST_CTE + """,
+v AS (SELECT CAST(max(version) AS INTEGER) AS model_version FROM model_versions WHERE name = 'demand_gbt'),
+layers AS (
+  SELECT 'bronze' AS layer, count(*) AS n_rows, CAST(NULL AS DATE) AS min_date, CAST(NULL AS DATE) AS max_date FROM bronze
+  UNION ALL SELECT 'silver', count(*), min(date), max(date) FROM silver
+  UNION ALL SELECT 'gold', count(*), min(date), max(date) FROM silver
+  UNION ALL SELECT 'forecast', count(*), min(forecast_date), max(forecast_date) FROM current_fc)
+SELECT layer, n_rows, min_date, max_date, model_version FROM layers, v"""
