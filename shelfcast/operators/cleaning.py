@@ -101,7 +101,11 @@ def build_silver(landing: DataFrame, manifest: DataFrame, lineage: bool = False,
     later (gold features), because a partitioning on (store, item) also
     clusters (store, item, date).
     """
-    rows = valid_current_rows(landing, manifest, versions).repartition(*SERIES_KEYS)
-    picked = latest_per_key(rows)
+    return silver_from_valid(valid_current_rows(landing, manifest, versions), lineage)
+
+
+def silver_from_valid(valid: DataFrame, lineage: bool = False) -> DataFrame:
+    """The one-row-per-key pick over valid rows, hash-partitioned by series."""
+    picked = latest_per_key(valid.repartition(*SERIES_KEYS))
     cols = list(SILVER_COLUMNS) + (list(LINEAGE_COLUMNS) if lineage else [])
     return picked.select(*cols)

@@ -69,15 +69,17 @@ def calendar_gold(silver: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     return zero_fill(calendar_features(silver, keys))
 
 
-def latest_snapshot(df: DataFrame, per_key=None) -> DataFrame:
+def latest_snapshot(df: DataFrame, per_key=None, dates: DataFrame | None = None) -> DataFrame:
     """Rows on the table-wide greatest date, or with ``per_key`` each key's
     row on its own greatest date.
 
     The table-wide date is an uncorrelated scalar subquery, planned once and
     compared as a literal, so it can reach the scan as a pushed filter.
+    ``dates`` may name a cheaper frame with the same set of dates (e.g. the
+    rows before the one-row-per-key pick) to take the maximum from.
     """
     if per_key is None:
-        latest = df.select(F.max("date")).scalar()
+        latest = (df if dates is None else dates).select(F.max("date")).scalar()
         return df.where(F.col("date") == latest)
     w = Window.partitionBy(*per_key)
     return (df.withColumn("_last", F.max("date").over(w))

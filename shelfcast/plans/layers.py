@@ -38,8 +38,13 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_week_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold rows on the table-wide latest date: the scoring snapshot."""
-    return features.latest_snapshot(gold_of(spark, folder))
+    """Gold rows on the table-wide latest date: the scoring snapshot.
+
+    The latest date is taken from the valid rows before the per-key pick
+    (same dates), an aggregate that needs no shuffle of rows."""
+    valid = cleaning.valid_current_rows(tables.landing(spark, folder), tables.manifest(spark, folder))
+    gold = features.build_gold(cleaning.silver_from_valid(valid))
+    return features.latest_snapshot(gold, dates=valid)
 
 
 def per_store_latest_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,3 +123,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
 
 def max_value(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
+
+
+def read_latest_forecast_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the greatest ``date=`` partition of a forecast folder
+    (all part files), or an empty frame when there is none.
+
+    The greatest date is a scalar subquery over the partition column, which
+    the planner answers from the folder listing and applies as a partition
+    filter, so only the latest partition's files are read.
+    """
+    schema = "date date, store_id bigint, forecast_sales double"
+    if not exists(spark, root):
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(root).withColumn("date", F.col("date").cast("date"))
+    return df.where(F.col("date") == df.select(F.max("date")).scalar()).select("date", "store_id", "forecast_sales")
