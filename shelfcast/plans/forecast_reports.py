@@ -77,5 +77,5 @@ def layer_status(spark: SparkSession, folder: str) -> DataFrame:
                             F.lit(None).cast("date").alias("min_date"), F.lit(None).cast("date").alias("max_date"))
     layers = (bronze_row.unionByName(span(silver, "silver", "date")).unionByName(span(gold, "gold", "date"))
               .unionByName(span(current, "forecast", "forecast_date")))
-    return layers.crossJoin(version).select("layer", "n_rows", "min_date", "max_date",
-                                            F.col("version").alias("model_version"))
+    return layers.select("layer", "n_rows", "min_date", "max_date",
+                         version.select("version").scalar().alias("model_version"))

@@ -7,16 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import cleaning, features
 from shelfcast.sources import lake as lk
 from shelfcast.sources import tables
-from shelfcast.settings import SERIES_KEYS
+from shelfcast.settings import SERIES_KEYS, SILVER_COLUMNS
+
+
+# Bump when the silver or gold definition changes, so older tables are not reused.
+LAYER_VERSION = "1"
+
+
+def _inputs(folder: str):
+    return [tables.table_path(folder, "sales_landing"), tables.table_path(folder, "landing_files")]
 
 
 def silver_of(spark: SparkSession, folder: str, lineage: bool = False) -> DataFrame:
-    """Silver computed from all landed rows and the manifest in ``folder``."""
-    return cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder), lineage)
+    """Silver of the landed rows and manifest in ``folder``, as reports read
+    it: built once per input state into the shared folder (with lineage
+    columns), then scanned."""
+    silver = lk.materialized(
+        spark, f"silver-v{LAYER_VERSION}", _inputs(folder),
+        lambda: cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder), lineage=True))
+    return silver if lineage else silver.select(*SILVER_COLUMNS)
 
 
 def gold_of(spark: SparkSession, folder: str) -> DataFrame:
-    return features.build_gold(silver_of(spark, folder))
+    """Gold built from ``silver_of``, materialized the same way."""
+    return lk.materialized(spark, f"gold-v{LAYER_VERSION}", _inputs(folder),
+                           lambda: features.build_gold(silver_of(spark, folder)))
 
 
 def store_weeks_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,27 +39,24 @@ def store_weeks_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite the silver table in full and return it as written."""
+    """Overwrite the silver table in full (from every landed row) and return
+    it as written."""
     lake = lk.new_lake(spark)
-    lk.overwrite(silver_of(spark, folder), lake.silver)
+    lk.overwrite(cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder)), lake.silver)
     return spark.read.parquet(lake.silver)
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite the gold table in full and return it as written."""
     lake = lk.new_lake(spark)
-    lk.overwrite(gold_of(spark, folder), lake.gold)
+    silver = cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder))
+    lk.overwrite(features.build_gold(silver), lake.gold)
     return spark.read.parquet(lake.gold)
 
 
 def latest_week_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold rows on the table-wide latest date: the scoring snapshot.
-
-    The latest date is taken from the valid rows before the per-key pick
-    (same dates), an aggregate that needs no shuffle of rows."""
-    valid = cleaning.valid_current_rows(tables.landing(spark, folder), tables.manifest(spark, folder))
-    gold = features.build_gold(cleaning.silver_from_valid(valid))
-    return features.latest_snapshot(gold, dates=valid)
+    """Gold rows on the table-wide latest date: the scoring snapshot."""
+    return features.latest_snapshot(gold_of(spark, folder))
 
 
 def per_store_latest_features(spark: SparkSession, folder: str) -> DataFrame:

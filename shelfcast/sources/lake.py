@@ -9,7 +9,9 @@ and gold can always be rebuilt from bronze.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,3 +140,41 @@ def read_latest_forecast_folder(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(root).withColumn("date", F.col("date").cast("date"))
     return df.where(F.col("date") == df.select(F.max("date")).scalar()).select("date", "store_id", "forecast_sales")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_signature(spark: SparkSession, paths) -> str:
+    """md5 over every data file behind ``paths`` with its size and
+    modification time: changes whenever any input file changes."""
+    parts = []
+    for p in sorted(paths):
+        for f in sorted(spark.read.parquet(p).inputFiles()):
+            jpath, fs = _fs(spark, f)
+            st = fs.getFileStatus(jpath)
+            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.md5("\n".join(parts).encode()).hexdigest()
+
+
+def materialized(spark: SparkSession, name: str, inputs, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table derived from ``inputs``, written once under the shared root and
+    read back by every later caller with the same inputs.
+
+    The folder name carries ``name`` and the input signature, so a changed
+    input builds a new table.  Each build writes its own attempt folder; only
+    attempts whose write committed (``_SUCCESS`` present) are read.
+    """
+    base = f"{shared_root(spark).rstrip('/')}/materialized/{name}-{input_signature(spark, inputs)}"
+    jbase, fs = _fs(spark, base)
+    if fs.exists(jbase):
+        for st in sorted(fs.listStatus(jbase), key=lambda x: x.getPath().getName()):
+            attempt = st.getPath().toString()
+            if fs.exists(_fs(spark, f"{attempt}/_SUCCESS")[0]):
+                return spark.read.parquet(attempt)
+    attempt = f"{base}/{uuid.uuid4().hex}"
+    overwrite(build(), attempt)
+    return spark.read.parquet(attempt)
