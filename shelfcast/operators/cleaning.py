@@ -60,10 +60,11 @@ def current_rows(landing: DataFrame, manifest: DataFrame, versions: DataFrame |
     return landing.join(keep, VERSION_KEYS, "left_semi")
 
 
-def to_canonical(rows: DataFrame) -> DataFrame:
-    """Rename raw columns to canonical names and parse the date strictly."""
-    present = {k: v for k, v in COLUMN_MAP.items() if k in rows.columns}
-    return rows.withColumnsRenamed(present).withColumn("date", parse_date(F.col("Date")))
+def to_canonical(rows: DataFrame, mapping: dict | None = None, date_format: str = "dd-MM-yyyy") -> DataFrame:
+    """Rename raw columns to canonical names (absent ones are skipped, others
+    pass through) and parse the date strictly with ``date_format``."""
+    present = {k: v for k, v in (mapping or COLUMN_MAP).items() if k in rows.columns}
+    return rows.withColumnsRenamed(present).withColumn("date", parse_date(F.col("Date"), date_format))
 
 
 def complete(df: Column | None = None) -> Column:

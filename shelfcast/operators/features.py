@@ -36,6 +36,13 @@ def row_features(df: DataFrame, keys=SERIES_KEYS, include_current: bool = True,
     })
 
 
+def lag_features(df: DataFrame, offsets=(1, 4, 8), keys=SERIES_KEYS, value: str = "sales") -> DataFrame:
+    """``sales_lag_<k>w``: the value k rows earlier in each series, for every
+    k in ``offsets`` (null where the series is shorter), one window."""
+    w = _series(keys)
+    return df.withColumns({f"{value}_lag_{k}w": F.lag(value, k).over(w) for k in offsets})
+
+
 def calendar_features(df: DataFrame, keys=SERIES_KEYS, value: str = "sales") -> DataFrame:
     """Lag and means over calendar days instead of rows: the value exactly 7
     days earlier, and means over [d-21, d] and [d-49, d], so a gap in a

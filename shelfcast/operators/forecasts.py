@@ -90,3 +90,12 @@ def forecast_missing_stores(latest: DataFrame, silver: DataFrame) -> DataFrame:
     return j.where(F.col("in_forecast") != F.col("in_actuals")).select(
         d.alias("forecast_date"),
         "store_id", "in_forecast", "in_actuals")
+
+
+def forecast_accuracy_by_store(vs_actual: DataFrame) -> DataFrame:
+    """Per store over all forecast dates with actuals: dates, RMSE, MAE, bias
+    and mean absolute percentage error (over non-zero actuals)."""
+    e = F.col("error")
+    return vs_actual.where(F.col("actual_sales").isNotNull()).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias"), F.avg("abs_pct_error").alias("mape"))

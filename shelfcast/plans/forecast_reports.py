@@ -79,3 +79,8 @@ def layer_status(spark: SparkSession, folder: str) -> DataFrame:
               .unionByName(span(current, "forecast", "forecast_date")))
     return layers.select("layer", "n_rows", "min_date", "max_date",
                          version.select("version").scalar().alias("model_version"))
+
+
+def forecast_accuracy_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stores the written forecasts miss most, over every forecast date."""
+    return forecasts.forecast_accuracy_by_store(forecast_vs_actual(spark, folder))

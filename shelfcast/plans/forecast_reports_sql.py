@@ -65,3 +65,8 @@ layers AS (
   UNION ALL SELECT 'gold', count(*), min(date), max(date) FROM silver
   UNION ALL SELECT 'forecast', count(*), min(forecast_date), max(forecast_date) FROM current_fc)
 SELECT layer, n_rows, min_date, max_date, model_version FROM layers, v"""
+
+FORECAST_ACCURACY_BY_STORE_SQL = "WITH v AS (" + FORECAST_VS_ACTUAL_SQL + """)
+SELECT store_id, count(*) AS n_dates, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, avg(error) AS bias,
+       avg(abs_pct_error) AS mape
+FROM v WHERE actual_sales IS NOT NULL GROUP BY store_id"""

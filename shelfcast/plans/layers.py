@@ -79,3 +79,11 @@ def store_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
 def store_gold_features(spark: SparkSession, folder: str) -> DataFrame:
     """Gold at store grain: one series per store over weekly store totals."""
     return features.build_gold(store_weeks_of(spark, folder), keys=("store_id",))
+
+
+def weekly_lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales 1, 4 and 8 rows earlier in each series (the documented 4- and
+    8-week lags beside the 1-week lag), nulls zero-filled like gold."""
+    lagged = features.lag_features(silver_of(spark, folder), offsets=(1, 4, 8))
+    return features.zero_fill(lagged, cols=("sales_lag_1w", "sales_lag_4w", "sales_lag_8w")).select(
+        "date", "store_id", "item_id", "sales", "sales_lag_1w", "sales_lag_4w", "sales_lag_8w")

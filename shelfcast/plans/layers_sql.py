@@ -104,3 +104,9 @@ STORE_GOLD_FEATURES_SQL = STORE_WEEKS_CTE + _gold_cte(
 ) + """
 SELECT store_id, date, sales, n_items, promo, temperature, fuel_price, cpi, unemployment,
        sales_lag_1w, sales_ma_4w, sales_ma_8w FROM gold"""
+
+WEEKLY_LAG_FEATURES_SQL = SILVER_CTE + """
+SELECT date, store_id, item_id, sales,
+       coalesce(lag(sales, 1) OVER w, 0) AS sales_lag_1w, coalesce(lag(sales, 4) OVER w, 0) AS sales_lag_4w,
+       coalesce(lag(sales, 8) OVER w, 0) AS sales_lag_8w
+FROM silver WINDOW w AS (PARTITION BY store_id, item_id ORDER BY date)"""

@@ -106,15 +106,23 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def append(df: DataFrame, path: str, partition_by=None) -> None:
-    w = df.write.mode("append")
+def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Scan the current bronze, silver or gold table."""
+    return spark.read.format(fmt).load(path)
+
+
+def append(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
+    w = df.write.mode("append").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.save(path)
 
 
-def overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace a whole layer.  The input must not be read from ``path``
+    itself (Parquet has no snapshot isolation); layers are rebuilt from the
+    layer below."""
+    df.write.mode("overwrite").format(fmt).save(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:

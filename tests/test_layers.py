@@ -16,6 +16,7 @@ CASES = [
     (layers.calendar_window_features, q.CALENDAR_WINDOW_FEATURES_SQL, ["store_id", "item_id", "date"]),
     (layers.store_weekly_totals, q.STORE_WEEKLY_TOTALS_SQL, ["store_id", "date"]),
     (layers.store_gold_features, q.STORE_GOLD_FEATURES_SQL, ["store_id", "date"]),
+    (layers.weekly_lag_features, q.WEEKLY_LAG_FEATURES_SQL, ["store_id", "item_id", "date"]),
 ]
 
 
