@@ -157,14 +157,15 @@ def _fs(spark: SparkSession, path: str):
 
 
 def input_signature(spark: SparkSession, paths) -> str:
-    """md5 over every data file behind ``paths`` with its size and
-    modification time: changes whenever any input file changes."""
+    """md5 over each input path's size, file count and modification time
+    (one summary call per path, not one per file): it changes whenever a
+    file is added, removed or rewritten."""
     parts = []
     for p in sorted(paths):
-        for f in sorted(spark.read.parquet(p).inputFiles()):
-            jpath, fs = _fs(spark, f)
-            st = fs.getFileStatus(jpath)
-            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+        jpath, fs = _fs(spark, p)
+        st = fs.getFileStatus(jpath)
+        summary = fs.getContentSummary(jpath)
+        parts.append(f"{p}|{summary.getLength()}|{summary.getFileCount()}|{st.getModificationTime()}")
     return hashlib.md5("\n".join(parts).encode()).hexdigest()
 
 
