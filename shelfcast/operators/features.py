@@ -19,8 +19,8 @@ def row_features(df: DataFrame, keys=SERIES_KEYS, include_current: bool = True,
     """Previous row's value and 4- and 8-row means per series.
 
     Frames count rows, not calendar weeks.  With ``include_current`` (the
-    default, as the original job does) the means include the current row, so
-    they contain the label a model is trained on; ``include_current=False``
+    default) the means include the current row, so they contain the label a
+    model is trained on; ``include_current=False``
     averages only the rows before it.  All three share one window, so Spark
     plans a single sort per partition.
     """

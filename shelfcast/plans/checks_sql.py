@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the landing checks in ``checks``."""
+"""Expected-result SQL (DuckDB dialect) of the landing checks in ``checks``."""
 
 from shelfcast.plans.layers_sql import ACCEPTED_HEADERS_SQL, CURRENT_ROWS_CTE, SILVER_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the ETL job's outputs in ``etl``."""
+"""Expected-result SQL (DuckDB dialect) of the ETL job's outputs in ``etl``."""
 
 from shelfcast.plans.layers_sql import ACCEPTED_HEADERS_SQL, GOLD_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the forecast reports in ``forecast_reports``."""
+"""Expected-result SQL (DuckDB dialect) of the forecast reports in ``forecast_reports``."""
 
 from shelfcast.plans.layers_sql import SILVER_CTE, STORE_WEEKS_CTE
 from shelfcast.plans.reports_sql import histogram_sql

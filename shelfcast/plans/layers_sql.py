@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of silver, gold and the feature layers.
+"""Expected-result SQL (DuckDB dialect) of silver, gold and the feature layers.
 
 Each constant states in plain SQL what the matching job in ``layers`` returns;
 tests run it over the same input tables and compare.  The tables are views

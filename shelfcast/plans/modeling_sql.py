@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the model's training frame."""
+"""Expected-result SQL (DuckDB dialect) of the model's training frame."""
 
 from shelfcast.plans.layers_sql import GOLD_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the sales reports in ``reports``."""
+"""Expected-result SQL (DuckDB dialect) of the sales reports in ``reports``."""
 
 from shelfcast.plans.layers_sql import SILVER_CTE, STORE_WEEKS_CTE
 

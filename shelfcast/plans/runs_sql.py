@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the run and registry reports in ``runs``."""
+"""Expected-result SQL (DuckDB dialect) of the run and registry reports in ``runs``."""
 
 _FINISHED = "experiment_id = '0' AND status = 'FINISHED'"
 

@@ -55,7 +55,7 @@ COLUMN_MAP = {
 
 SERIES_KEYS = ("store_id", "item_id")
 INDICATORS = ("temperature", "fuel_price", "cpi", "unemployment")
-# The dashboard analyses these three indicators; unemployment is not analysed.
+# Reports analyse these three indicators; unemployment is not analysed.
 ANALYSED_INDICATORS = ("temperature", "fuel_price", "cpi")
 SILVER_COLUMNS = ("date", "store_id", "item_id", "sales", "promo") + INDICATORS
 FEATURE_COLUMNS = ("sales_lag_1w", "sales_ma_4w", "sales_ma_8w")

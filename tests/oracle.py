@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a table folder and compare with Spark."""
+"""Run expected-result SQL in DuckDB over a table folder and compare with Spark."""
 
 import glob
 import math
