@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, features
@@ -10,8 +13,17 @@ from shelfcast.sources import tables
 from shelfcast.settings import SERIES_KEYS, SILVER_COLUMNS
 
 
-# Bump when the silver or gold definition changes, so older tables are not reused.
-LAYER_VERSION = "1"
+def _definition_digest() -> str:
+    """Digest of the code that defines silver and gold, so a changed
+    definition never reuses a table built by an older one."""
+    from shelfcast.functions import dates
+    from shelfcast import settings
+
+    text = "".join(inspect.getsource(m) for m in (cleaning, features, dates, settings))
+    return hashlib.md5(text.encode()).hexdigest()[:12]
+
+
+LAYER_VERSION = _definition_digest()
 
 
 def _inputs(folder: str):

@@ -9,6 +9,7 @@ replaces only that date's forecast partition.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import math
 import uuid
 
@@ -38,6 +39,7 @@ RUNS_SCHEMA = ("run_id string, experiment_id string, run_name string, status str
                "params struct<max_depth:int,max_iter:int,step_size:double,seed:bigint>, feature_cols array<string>")
 VERSIONS_SCHEMA = "name string, version int, stage string, run_id string, source string, created_at timestamp"
 FORECAST_SCHEMA = "date date, store_id bigint, forecast_sales double"
+log = logging.getLogger(__name__)
 
 
 def _now():
@@ -96,6 +98,8 @@ def train_and_register(spark: SparkSession, gold: DataFrame, lake: lk.Lake, *, n
         flagged = mdl.with_split(gold, keys)
     train, test = flagged.where(F.col("is_train")), flagged.where(~F.col("is_train"))
 
+    if cutoff is not None:
+        run_name = f"{run_name}-before-{cutoff}"
     runs = _all_runs(spark, lake, prior_runs)
     run_id = _new_run_id(runs)
     started = _now()
@@ -151,6 +155,7 @@ def write_forecast(spark: SparkSession, forecast: DataFrame, lake: lk.Lake) -> D
     written_dates = forecast.select("date").distinct()
     lk.overwrite_partitions(forecast.observe(obs, F.count(F.lit(1)).alias("rows")), lake.forecasts, ["date"])
     n = obs.get.get("rows", 0)
+    log.info("wrote %d forecast rows under %s", n, lake.forecasts)
     if n == 0:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     back = spark.read.parquet(lake.forecasts).withColumn("date", F.col("date").cast("date"))
@@ -190,6 +195,8 @@ def score_latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     store totals into that date's forecast partition."""
     lake = lk.new_lake(spark)
     gold = _gold_in_lake(spark, folder, lake)
+    if gold.limit(1).count() == 0:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
     model = _serving_model(spark, folder, lake, gold)
     return write_forecast(spark, score_snapshot(model, feat.latest_snapshot(gold)), lake)
 
@@ -198,6 +205,8 @@ def score_per_series_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Score every series on its own latest week; one row per store and date."""
     lake = lk.new_lake(spark)
     gold = _gold_in_lake(spark, folder, lake)
+    if gold.limit(1).count() == 0:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
     model = _serving_model(spark, folder, lake, gold)
     return score_snapshot(model, feat.latest_snapshot(gold, per_key=SERIES_KEYS))
 
@@ -224,6 +233,8 @@ def causal_model_training(spark: SparkSession, folder: str) -> DataFrame:
     gold = _causal_gold_in_lake(spark, folder, lake)
     r = train_and_register(spark, gold, lake, name=f"{MODEL_NAME}_causal", split="time", baseline=True,
                            run_name="gbt-causal-time-split", prior_runs=tables.model_runs(spark, folder))
+    log.info("causal run %s: test weeks from %s, rmse %.3f vs mean baseline %.3f",
+             r["run_id"], r["cutoff_date"], r["rmse"], r["baseline_rmse"])
     return spark.createDataFrame(
         [(r["cutoff_date"], r["train_rows"], r["test_rows"], r["rmse"], r["mae"], r["baseline_rmse"], r["baseline_mae"])],
         "cutoff_date date, train_rows bigint, test_rows bigint, rmse double, mae double, "
