@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_date
 from shelfcast.operators.joins import broadcast_if_small
-from shelfcast.settings import (
-    ACCEPTED_HEADERS,
-    COLUMN_MAP,
-    SERIES_KEYS,
-    SILVER_COLUMNS,
-)
+from shelfcast.settings import ACCEPTED_HEADERS, COLUMN_MAP, SILVER_COLUMNS
 
 VERSION_KEYS = ["source_file", "source_mtime"]
 LINEAGE_COLUMNS = ("source_file", "source_mtime", "line_no")
@@ -95,18 +90,17 @@ def valid_current_rows(landing: DataFrame, manifest: DataFrame, versions: DataFr
 
 def build_silver(landing: DataFrame, manifest: DataFrame, lineage: bool = False,
                  versions: DataFrame | None = None) -> DataFrame:
-    """Silver from landed rows and the file manifest.
-
-    Rows are hash-partitioned once by series (store, item); that single
-    shuffle serves the per-key pick here and any per-series window applied
-    later (gold features), because a partitioning on (store, item) also
-    clusters (store, item, date).
-    """
+    """Silver from landed rows and the file manifest (see ``silver_from_valid``)."""
     return silver_from_valid(valid_current_rows(landing, manifest, versions), lineage)
 
 
 def silver_from_valid(valid: DataFrame, lineage: bool = False) -> DataFrame:
-    """The one-row-per-key pick over valid rows, hash-partitioned by series."""
-    picked = latest_per_key(valid.repartition(*SERIES_KEYS))
+    """The one-row-per-key pick over valid rows.
+
+    The pick is a top-1 window per (store, item, week).  Spark runs a partial
+    top-1 on each input partition before the shuffle, so copies of a line,
+    and rows of superseded versions, collapse map-side: even a group of
+    copies holding a large share of all rows sends one row per task."""
+    picked = latest_per_key(valid)
     cols = list(SILVER_COLUMNS) + (list(LINEAGE_COLUMNS) if lineage else [])
     return picked.select(*cols)

@@ -21,7 +21,7 @@ def _landing(spark):
     return tables.landing(spark, folder), tables.manifest(spark, folder)
 
 
-def test_gold_needs_one_row_shuffle(spark):
+def test_copies_collapse_before_the_shuffle(spark):
     landing, manifest = _landing(spark)
     gold = features.build_gold(cleaning.build_silver(landing, manifest))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -29,13 +29,15 @@ def test_gold_needs_one_row_shuffle(spark):
         plan = _plan(gold)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # Shuffles of landed rows: only the one by series (store_id, item_id).
-    row_shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    by_series = [s for s in row_shuffles if s.startswith("store_id") and "item_id" in s]
-    assert len(by_series) == 1, row_shuffles
-    assert all("source_file" in s for s in row_shuffles if s not in by_series), row_shuffles
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    week_key = [s for s in shuffles if re.match(r"store_id#\d+L, item_id#\d+L, date#\d+, \d+$", s)]
+    series = [s for s in shuffles if re.match(r"store_id#\d+L, item_id#\d+L, \d+$", s)]
+    assert len(week_key) == 1 and len(series) == 1, shuffles
+    # A partial top-1 per key runs below (before) the row shuffle.
+    below = plan.split("Exchange hashpartitioning(" + week_key[0])[1]
+    assert "row_number(), 1, Partial" in below
     # The lag and both means share one window operator.
-    assert plan.count("Window [lag(") == 1 or len(re.findall(r"Window \[lag", plan)) == 1
+    assert len(re.findall(r"Window \[lag\(sales", plan)) == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark):
