@@ -1,9 +1,9 @@
 """Command-line entry points for scheduled runs.
 
-    spark-submit -m shelfcast etl   --input <tables folder> --lake <shared folder>
-    spark-submit -m shelfcast train --input <tables folder> --lake <shared folder>
-    spark-submit -m shelfcast score --input <tables folder> --lake <shared folder>
-    spark-submit -m shelfcast daily --input <tables folder> --lake <shared folder>
+    spark-submit shelfcast/__main__.py etl   --input <tables folder> --lake <shared folder>
+    spark-submit shelfcast/__main__.py train --input <tables folder> --lake <shared folder>
+    spark-submit shelfcast/__main__.py score --input <tables folder> --lake <shared folder>
+    spark-submit shelfcast/__main__.py daily --input <tables folder> --lake <shared folder>
 
 Unlike the ``(spark, folder)`` functions, these always use the same lake, so
 a daily rerun appends only new file versions, keeps the run and model

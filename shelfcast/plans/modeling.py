@@ -131,7 +131,10 @@ def train_and_register(spark: SparkSession, gold: DataFrame, lake: lk.Lake, *, n
 
 def loadable_serving_model(versions: DataFrame, runs: DataFrame, name: str = MODEL_NAME,
                            stage: str = MODEL_STAGE, path: str | None = None):
-    """The model ``resolve_serving_model`` picks, if it can be loaded."""
+    """The model ``resolve_serving_model`` picks, if it can be loaded.  An
+    explicit ``path`` must load: a bad one raises instead of falling back."""
+    if path is not None:
+        return PipelineModel.load(path)
     try:
         source = registry.resolve_serving_model(versions, runs, name, stage, path).first()["source"]
         return PipelineModel.load(source)
