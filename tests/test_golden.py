@@ -152,3 +152,31 @@ def test_sturges_bins_exact_on_powers_of_two(spark):
     ns = [1, 2, 3, 4, 5, 8, 9, 1024, 1025, 2 ** 40]
     got = [r[0] for r in spark.createDataFrame([(n,) for n in ns], "n long").select(sturges_bins(F.col("n"))).collect()]
     assert got == [1 if n == 1 else math.ceil(math.log2(n) - 1e-12) + 1 for n in ns]
+
+
+def test_feature_order_with_only_some_indicators(silver):
+    from shelfcast.operators import model as mdl
+
+    gold = features.build_gold(silver.drop("fuel_price", "unemployment"))
+    assert mdl.present_features(gold) == ["promo", "sales_lag_1w", "sales_ma_4w", "sales_ma_8w", "cpi", "temperature"]
+    row = mdl.training_set(gold).orderBy("store_id", "date").first()
+    assert len(row.features) == 6 and row.features[:4] == [0.0, 0.0, 100.0, 100.0]
+
+
+def test_one_or_no_holiday_rows(spark):
+    one = "03-01-2014,1,10.0,1,1.0,2.0,3.0,4.0\n10-01-2014,1,30.0,0,1.0,2.0,3.0,4.0\n17-01-2014,1,50.0,0,1.0,2.0,3.0,4.0"
+    silver = cleaning.build_silver(landing_df(spark, landed_rows(one)), manifest_df(spark, [(FILE, MTIME)]))
+    st = {r.promo: r for r in analytics.holiday_stats(silver).collect()}
+    assert st[1].n == 1 and st[1].sd_sales is None
+    u = analytics.holiday_uplift(silver).first()
+    assert (u.holiday_mean, u.regular_mean, u.difference) == (10.0, 40.0, -30.0) and u.uplift_pct == -75.0
+    none = silver.where(F.col("promo") == 0)
+    u0 = analytics.holiday_uplift(none).first()
+    assert u0.holiday_mean is None and u0.difference is None and u0.uplift_pct is None
+
+
+def test_zero_regular_mean_gives_null_uplift(spark):
+    text = "03-01-2014,1,10.0,1,1.0,2.0,3.0,4.0\n10-01-2014,1,0.0,0,1.0,2.0,3.0,4.0"
+    silver = cleaning.build_silver(landing_df(spark, landed_rows(text)), manifest_df(spark, [(FILE, MTIME)]))
+    u = analytics.holiday_uplift(silver).first()
+    assert u.difference == 10.0 and u.uplift_pct is None
