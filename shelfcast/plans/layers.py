@@ -59,10 +59,10 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite the gold table in full and return it as written."""
+    """Overwrite the gold table in full from the silver table and return it
+    as written."""
     lake = lk.new_lake(spark)
-    silver = cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder))
-    lk.overwrite(features.build_gold(silver), lake.gold)
+    lk.overwrite(features.build_gold(silver_of(spark, folder)), lake.gold)
     return spark.read.parquet(lake.gold)
 
 
