@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,5 +23,26 @@ def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     executor are recomputed from the plan.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    held = getattr(_scope, "held", None)
+    if held is not None:
+        held.append(small)
     n = small.count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+_scope = threading.local()
+
+
+@contextmanager
+def release_after():
+    """Unpersist every side persisted by ``broadcast_if_small`` inside the
+    block once it ends; for long-running loops (e.g. stream micro-batches)
+    whose actions all complete within the block."""
+    outer = getattr(_scope, "held", None)
+    _scope.held = []
+    try:
+        yield
+    finally:
+        for df in _scope.held:
+            df.unpersist()
+        _scope.held = outer
