@@ -46,6 +46,12 @@ def gold_of(spark: SparkSession, folder: str) -> DataFrame:
                            lambda: features.build_gold(silver_of(spark, folder)))
 
 
+def causal_gold_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Causal gold (means over earlier rows only), materialized like gold."""
+    return lk.materialized(spark, f"causal-gold-v{LAYER_VERSION}", _inputs(folder),
+                           lambda: features.causal_gold(silver_of(spark, folder)))
+
+
 def store_weeks_of(spark: SparkSession, folder: str) -> DataFrame:
     return features.store_weekly_totals(silver_of(spark, folder))
 

@@ -21,7 +21,7 @@ from shelfcast.operators import features as feat
 from shelfcast.operators import model as mdl
 from shelfcast.operators import registry
 from shelfcast.plans.etl import run_etl
-from shelfcast.plans.layers import gold_of, silver_of, store_weeks_of
+from shelfcast.plans.layers import causal_gold_of, gold_of, silver_of, store_weeks_of
 from shelfcast.settings import (
     DEFAULT_EXPERIMENT,
     FAILED,
@@ -165,7 +165,7 @@ def write_forecast(spark: SparkSession, forecast: DataFrame, lake: lk.Lake) -> D
     return back.join(written_dates, "date", "left_semi").select("date", "store_id", "forecast_sales")
 
 
-def _gold_in_lake(spark, folder, lake):
+def _gold_table(spark, folder):
     """Gold of the folder's landed tables, as a written table."""
     return gold_of(spark, folder)
 
@@ -182,7 +182,7 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
 def train_gbt_model(spark: SparkSession, folder: str) -> DataFrame:
     """The training job over gold rebuilt from the landed tables in ``folder``."""
     lake = lk.new_lake(spark)
-    r = _train_from_folder(spark, folder, lake, _gold_in_lake(spark, folder, lake))
+    r = _train_from_folder(spark, folder, lake, _gold_table(spark, folder))
     return spark.createDataFrame(
         [(r["run_id"], r["model_name"], r["version"], r["train_rows"], r["test_rows"], r["rmse"], r["mae"])],
         "run_id string, model_name string, version int, train_rows bigint, test_rows bigint, rmse double, mae double")
@@ -197,7 +197,7 @@ def score_latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Score every series on the table-wide latest gold week and write the
     store totals into that date's forecast partition."""
     lake = lk.new_lake(spark)
-    gold = _gold_in_lake(spark, folder, lake)
+    gold = _gold_table(spark, folder)
     if gold.limit(1).count() == 0:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     model = _serving_model(spark, folder, lake, gold)
@@ -207,7 +207,7 @@ def score_latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def score_per_series_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Score every series on its own latest week; one row per store and date."""
     lake = lk.new_lake(spark)
-    gold = _gold_in_lake(spark, folder, lake)
+    gold = _gold_table(spark, folder)
     if gold.limit(1).count() == 0:
         return spark.createDataFrame([], FORECAST_SCHEMA)
     model = _serving_model(spark, folder, lake, gold)
@@ -225,15 +225,15 @@ def daily_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
     return write_forecast(spark, score_snapshot(trained["model"], feat.latest_snapshot(gold)), lake)
 
 
-def _causal_gold_in_lake(spark, folder, lake):
-    lk.overwrite(feat.causal_gold(silver_of(spark, folder)), lake.gold)
-    return spark.read.parquet(lake.gold)
+def _causal_gold_table(spark, folder):
+    """Causal gold of the folder's landed tables, as a written table."""
+    return causal_gold_of(spark, folder)
 
 
 def causal_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Honest evaluation: causal features, time split, mean baseline."""
     lake = lk.new_lake(spark)
-    gold = _causal_gold_in_lake(spark, folder, lake)
+    gold = _causal_gold_table(spark, folder)
     r = train_and_register(spark, gold, lake, name=f"{MODEL_NAME}_causal", split="time", baseline=True,
                            run_name="gbt-causal-time-split", prior_runs=tables.model_runs(spark, folder))
     log.info("causal run %s: test weeks from %s, rmse %.3f vs mean baseline %.3f",
@@ -309,7 +309,7 @@ def recursive_forecast(spark: SparkSession, silver: DataFrame, calendar: DataFra
 
 def recursive_horizon_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
     lake = lk.new_lake(spark)
-    gold = _causal_gold_in_lake(spark, folder, lake)
+    gold = _causal_gold_table(spark, folder)
     r = train_and_register(spark, gold, lake, name=f"{MODEL_NAME}_causal", split="time",
                            run_name="gbt-causal-time-split", prior_runs=tables.model_runs(spark, folder))
     return recursive_forecast(spark, silver_of(spark, folder), tables.holiday_weeks(spark, folder), r["model"],
