@@ -116,3 +116,50 @@ def test_resolve_serving_model(spark):
     assert (fallback.run_id, fallback.version, fallback.source) == ("a" * 32, 3, f"runs:/{'a' * 32}/model")
     with pytest.raises(LookupError):
         registry.resolve_serving_model(versions.where(F.lit(False)), runs.where("status = 'FAILED'"))
+
+
+def test_recursive_forecast_matches_step_by_step_brute_force(spark):
+    """Invented series: two stores, one item each, 12 rising weeks; a holiday
+    calendar flags the second target week.  Each step's features are built
+    by hand from the last 8 values (actuals, then predictions) and scored
+    one row at a time."""
+    start = dt.date(2024, 1, 5)
+    rows = []
+    for store, base in ((1, 100.0), (2, 400.0)):
+        for k in range(12):
+            rows.append((start + dt.timedelta(days=7 * k), store, 1, base + 10 * k + (k % 3), 0,
+                         50.0 + store, None, 200.0, 7.0))
+    silver = spark.createDataFrame(rows, "date date, store_id bigint, item_id bigint, sales double, promo int, "
+                                         "temperature double, fuel_price double, cpi double, unemployment double")
+    last = start + dt.timedelta(days=77)
+    calendar = spark.createDataFrame([(last + dt.timedelta(days=14), 1, "Invented Fair")],
+                                     "week_date date, holiday_flag int, holiday_name string")
+    gold = features.causal_gold(silver)
+    model = mdl.fit_gbt(gold, mdl.present_features(gold), mdl.gbt_params(max_iter=3, max_depth=2))
+    got = {(r.store_id, r.date): r.forecast_sales
+           for r in modeling.recursive_forecast(spark, silver, calendar, model, horizon_days=14).collect()}
+    assert set(got) == {(s, last + dt.timedelta(days=7 * k)) for s in (1, 2) for k in (1, 2)}
+    schema = ("date date, store_id bigint, item_id bigint, promo int, sales_lag_1w double, sales_ma_4w double, "
+              "sales_ma_8w double, temperature double, fuel_price double, cpi double, unemployment double")
+    for store in (1, 2):
+        hist = [r[3] for r in rows if r[1] == store][-8:]
+        for k in (1, 2):
+            target = last + dt.timedelta(days=7 * k)
+            feats = (target, store, 1, 1 if k == 2 else 0, hist[-1], sum(hist[-4:]) / 4, sum(hist) / len(hist),
+                     50.0 + store, 0.0, 200.0, 7.0)
+            pred = mdl.predict(model, spark.createDataFrame([feats], schema)).first().prediction
+            assert got[(store, target)] == pytest.approx(pred, rel=1e-12)
+            hist = (hist + [pred])[-8:]
+
+
+def test_approx_summary_uses_sketch_within_five_percent(spark):
+    from shelfcast.operators import analytics
+
+    n_stores, items = 3000, 3
+    silver = spark.range(n_stores * items).select(
+        (F.col("id") % n_stores).alias("store_id"), F.floor(F.col("id") / n_stores).alias("item_id"),
+        F.lit(dt.date(2024, 1, 5)).alias("date"), F.col("id").cast("double").alias("sales"))
+    got = analytics.approx_dataset_summary(silver).first()
+    assert got.n_rows == n_stores * items and got.mean_sales == pytest.approx((n_stores * items - 1) / 2)
+    assert abs(got.n_stores - n_stores) <= 0.05 * n_stores
+    assert abs(got.n_series - n_stores * items) <= 0.05 * n_stores * items
