@@ -163,3 +163,22 @@ def test_approx_summary_uses_sketch_within_five_percent(spark):
     assert got.n_rows == n_stores * items and got.mean_sales == pytest.approx((n_stores * items - 1) / 2)
     assert abs(got.n_stores - n_stores) <= 0.05 * n_stores
     assert abs(got.n_series - n_stores * items) <= 0.05 * n_stores * items
+
+
+def test_written_store_forecasts_equal_summed_predictions(spark, planted):
+    # Two items per store; store 45 stops one week early, so it gets no forecast.
+    two_items = planted.unionByName(planted.withColumn("item_id", F.lit(2).cast("long"))
+                                    .withColumn("sales", F.col("sales") / 2))
+    last = two_items.agg(F.max("date")).first()[0]
+    silver = two_items.where(~((F.col("store_id") == 45) & (F.col("date") == last)))
+    gold = features.build_gold(silver)
+    model = mdl.fit_gbt(gold, mdl.present_features(gold), SMALL)
+    lake = lk.new_lake(spark)
+    written = modeling.write_forecast(spark, modeling.score_snapshot(model, features.latest_snapshot(gold)), lake)
+    got = {r.store_id: r.forecast_sales for r in written.collect()}
+    assert set(got) == set(range(1, 45))
+    preds = mdl.predict(model, gold.where(F.col("date") == last)).collect()
+    expected = {}
+    for r in preds:
+        expected[r.store_id] = expected.get(r.store_id, 0.0) + r.prediction
+    assert all(got[s] == pytest.approx(expected[s], rel=1e-9) for s in got)
