@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from shelfcast.operators import features
 from shelfcast.plans import etl, modeling
 from shelfcast.sources import lake as lk
+from shelfcast.sources.sizing import size_session
 from shelfcast.sources import tables
 
 log = logging.getLogger("shelfcast")
@@ -71,6 +72,8 @@ def main(argv=None) -> None:
     args = ap.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"shelfcast-{args.command}").getOrCreate()
+    sized = size_session(spark, [tables.table_path(args.input, "sales_landing")])
+    log.info("shuffle partitions: %s", sized["spark.sql.shuffle.partitions"])
     lake = lk.Lake(args.lake)
     if args.command == "etl":
         _etl(spark, args, lake)

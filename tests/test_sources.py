@@ -56,3 +56,12 @@ def test_latest_forecast_folder(spark):
     lk.append(spark.createDataFrame([(dt.date(2024, 1, 12), 2, 3.0)], s), lake.forecasts, ["date"])
     rows = sorted((r.store_id, r.forecast_sales) for r in lk.read_latest_forecast_folder(spark, lake.forecasts).collect())
     assert rows == [(1, 1.0), (2, 3.0)]
+
+
+def test_shuffle_partitions_scale_with_input():
+    from shelfcast.sources.sizing import shuffle_partitions
+
+    gib = 1024 ** 3
+    assert shuffle_partitions(10 * 1024 ** 2, cores=8) == 16
+    assert shuffle_partitions(100 * 1024 ** 4, cores=8000) == 100 * 1024 * 4
+    assert shuffle_partitions(gib, cores=1, target_bytes=gib // 4) == 4
