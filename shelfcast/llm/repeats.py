@@ -99,9 +99,13 @@ def repeated_scouts(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, n
 
 
 def suspects(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """First documents of each text that has repeated scouts, with these."""
-    return (docs.join(first_copies(docs), "body").where(F.col("rank") == F.col("first_rank"))
-            .join(repeated_scouts(docs, find), "body").select("rank", "body", "text", "scouts"))
+    """First documents of each text that has repeated scouts, with these.
+
+    All columns of ``docs`` come along, and no rank is less than the first:
+    so this join and a caller's own with ``first_copies`` share one shuffle of
+    the texts."""
+    return (docs.join(first_copies(docs), "body").where(F.col("rank") <= F.col("first_rank"))
+            .join(repeated_scouts(docs, find), "body").select(*docs.columns, "scouts"))
 
 
 def in_lists(value: np.ndarray, lists: pa.Array) -> np.ndarray:
