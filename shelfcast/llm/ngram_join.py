@@ -8,8 +8,8 @@ fragment by fragment and summed for each pair, and the exact sums decide.  Large
 families are compared block by block, and only as many links leave a task as
 connect its documents.
 
-Two documents at the threshold fail to meet with a probability below one in a
-million, and then they may still be connected through others.
+Two documents at the threshold fail to meet about five times in a million, and
+then they may still be connected through others.
 
 A text of fewer than four words is one shingle.  Null and empty texts, and those
 without words, have none and link with nothing.  Equal texts are linked; rows
@@ -37,7 +37,7 @@ PERCENT = 85
 HASHES = 96
 #: Each key combines so many of the minimum hashes; there are as many keys as
 #: hashes, and two keys have at most a few hashes in common.
-COMBINED = 9
+COMBINED = 8
 BLOCK_ROWS = 1000
 FRAGMENT = 4096
 _SEED = np.random.default_rng(3).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
