@@ -35,13 +35,16 @@ from shelfcast.sources.tables import read_table
 WORDS = 4
 PERCENT = 85
 HASHES = 96
-#: Each key combines so many of the minimum hashes; there are as many keys as
-#: hashes, and two keys have at most a few hashes in common.
-COMBINED = 8
 BLOCK_ROWS = 1000
 FRAGMENT = 4096
 _SEED = np.random.default_rng(3).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CHOICE = np.stack([np.random.default_rng(k).choice(HASHES, COMBINED, replace=False) for k in range(HASHES)])
+
+
+def combined_hashes(percent: int) -> np.ndarray:
+    """Which minimum hashes each key combines: as many as agree for about a
+    quarter of the pairs at the threshold.  There are as many keys as hashes."""
+    count = max(1, int(np.log(0.25) / np.log(min(percent, 99) / 100)))
+    return np.stack([np.random.default_rng(k).choice(HASHES, min(count, HASHES), replace=False) for k in range(HASHES)])
 
 
 def shingles(texts: Texts, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -61,20 +64,21 @@ def shingles(texts: Texts, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     return value[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def meeting_keys(value: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def meeting_keys(value: np.ndarray, offsets: np.ndarray, choice: np.ndarray) -> np.ndarray:
     """Keys (a row for each non-empty set) under which similar sets meet."""
     first = offsets[:-1][np.diff(offsets) > 0]
     if not len(first):
         return np.zeros((0, HASHES), np.uint64)
     least = np.stack([np.minimum.reduceat(value * seed, first) for seed in _SEED], 1)
     out = np.zeros_like(least)
-    for k in range(COMBINED):
-        out = mix(out + least[:, _CHOICE[:, k]])
+    for k in range(choice.shape[1]):
+        out = mix(out + least[:, choice[:, k]])
     return out + np.arange(HASHES, dtype=np.uint64)
 
 
-def described(docs: DataFrame, size: int = WORDS) -> DataFrame:
+def described(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``rank, body, n_shingles, keys`` for documents as of ``keyed``."""
+    choice = combined_hashes(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +87,7 @@ def described(docs: DataFrame, size: int = WORDS) -> DataFrame:
                 count = np.diff(offsets)
                 keys = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(count > 0)]).astype(np.int32) * HASHES),
-                    pa.array(meeting_keys(value, offsets).ravel().view(np.int64)))
+                    pa.array(meeting_keys(value, offsets, choice).ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(lo, hi - lo) for c in ("rank", "body")), pa.array(count), keys],
                     names=["rank", "body", "n_shingles", "keys"])
@@ -190,18 +194,35 @@ def links(docs: DataFrame, found: DataFrame, size: int = WORDS, percent: int = P
             .mapInArrow(compare, "a long, b long"))
 
 
-def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document."""
-    docs = keyed(docs)
-    found = checkpointed(described(docs, size))
+def grouped(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``rank, body, n_shingles, first``: for each document (as of ``keyed``)
+    the rank and body of the first in its group."""
+    found = checkpointed(described(docs, size, percent))
     group = components(links(docs, found, size, percent))
     rows = found.select("rank", "body", "n_shingles").join(group, F.col("body") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "body"))
-    least = rows.where("n_shingles > 0").groupBy("component").agg(F.min("rank").alias("least"))
+    own = F.struct("rank", "body")
+    first = rows.where("n_shingles > 0").groupBy("component").agg(F.min(own).alias("first"))
+    return rows.join(first, "component", "left").select(
+        "rank", "body", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(own).alias("first"))
+
+
+def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document."""
     no_id = F.lit((1 << 63) - 1)
-    return rows.join(least, "component", "left").select(
-        F.nullif("rank", no_id).alias("doc_id"), "n_shingles",
-        F.nullif(F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("rank")), no_id).alias("component_id"))
+    return grouped(keyed(docs), size, percent).select(
+        F.nullif("rank", no_id).alias("doc_id"), "n_shingles", F.nullif("first.rank", no_id).alias("component_id"))
+
+
+def keep_one(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The first document of each group, with all its columns."""
+    found = grouped(keyed(docs), size, percent)
+    kept = found.where("rank = first.rank and body = first.body").select(
+        F.col("rank").alias("_first_rank"), F.col("body").alias("_first_body")).distinct()
+    return (docs.withColumns({"_rank": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
+                              "_body": F.xxhash64(F.coalesce("text", F.lit("")))})
+            .join(kept, (F.col("_body") == F.col("_first_body")) & (F.col("_rank") == F.col("_first_rank")))
+            .dropDuplicates(["_body", "_rank"]).select(*docs.columns))
 
 
 def ngram_join(spark: SparkSession, folder: str) -> DataFrame:

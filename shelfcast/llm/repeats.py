@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.text_arrays import PrefixHash, Texts, texts_of, windows_of
@@ -22,13 +22,13 @@ _LOW = np.uint64(0xFFFFFFFF)
 CHUNK_BYTES = 4 << 20
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with ``rank``, the place of a document among all (a
+def keyed(docs: DataFrame, *others: Column) -> DataFrame:
+    """``doc_id, text`` and ``others`` with ``rank``, the place of a document among all (a
     missing id comes last), and ``body``, a hash of its text."""
     text = F.coalesce(F.col("text"), F.lit(""))
     doc_id = F.col("doc_id").cast("long")
     return docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit((1 << 63) - 1)).alias("rank"),
-                       F.xxhash64(text).alias("body"), text.alias("text"))
+                       F.xxhash64(text).alias("body"), text.alias("text"), *(c.alias("others") for c in others))
 
 
 def first_copies(docs: DataFrame) -> DataFrame:

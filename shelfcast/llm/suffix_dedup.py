@@ -164,9 +164,12 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
             .sortWithinPartitions("scout", "rank", "body", "start").mapInArrow(compare, "body long, start long, end long"))
 
 
-def remove_repeated(docs: DataFrame, size: int = SIZE) -> DataFrame:
-    """``docs`` by rank and text, with ``n_bytes, n_removed, n_spans,
-    kept_sha256`` and ``kept``, the bytes that stay."""
+def remove_repeated(docs: DataFrame, size: int = SIZE, as_text: bool = False) -> DataFrame:
+    """``doc_id, others, n_bytes, n_removed, n_spans, kept_sha256`` and
+    ``kept``, the bytes that stay, for each document; ``others`` holds the
+    other columns.  With ``as_text``, ``kept`` is text, without the characters
+    that a cut splits."""
+    kept_as = "string" if as_text else "binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,20 +183,34 @@ def remove_repeated(docs: DataFrame, size: int = SIZE) -> DataFrame:
                     gone = covered(len(data), spans.values.field("start").to_numpy(), spans.values.field("end").to_numpy())
                     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                     n_spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                rows.append((len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest(), kept))
+                rows.append((len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest(),
+                             kept.decode("utf-8", "ignore") if as_text else kept))
             columns = list(zip(*rows)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string() if as_text else pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("body"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=["doc_id", "body", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                [batch.column("doc_id"), batch.column("others"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                names=["doc_id", "others", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    docs = keyed(docs)
+    others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in ("doc_id", "text")))
+    docs = keyed(docs, others)
+    kinds = docs.schema["others"].dataType.simpleString()
     spans = repeated_spans(docs, size).groupBy("body").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (docs.join(first_copies(docs), "body").join(spans, "body", "left")
-            .select("doc_id", "body", "text", (F.col("rank") > F.col("first_rank")).alias("copy"), "spans")
-            .mapInArrow(run, "doc_id long, body long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+            .select("doc_id", "others", "text", (F.col("rank") > F.col("first_rank")).alias("copy"), "spans")
+            .mapInArrow(run, f"doc_id long, others {kinds}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept {kept_as}"))
+
+
+def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
+    """``docs`` less the text that repeats.  Documents with nothing left are
+    dropped, a null text becomes an empty one, and ``n_chars`` is kept right."""
+    found = remove_repeated(docs, size, as_text=True).where("n_removed = 0 or n_removed < n_bytes")
+    others = {c: F.col("others")[c] for c in docs.columns if c not in ("doc_id", "text")}
+    if "n_chars" in others:
+        others["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("kept"), **others}
+    return found.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What repeated text takes from all documents of ``folder``."""
-    return remove_repeated(read_table(spark, folder, "documents")).drop("body", "kept")
+    return remove_repeated(read_table(spark, folder, "documents")).drop("others", "kept")
