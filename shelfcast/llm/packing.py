@@ -13,8 +13,10 @@ are packed each on its own.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,30 +31,65 @@ END_ID = 1
 #: Documents for each packing task: few enough to hold, and so many that the
 #: last sequences of a task, which may stay half empty, don't count.
 GROUP_ROWS = 100_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: Western European letters, then punctuation that starts no contraction.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#$%&|]*)")
+
+
 class WordEncoder:
-    """Token ids (little-endian, four bytes each) of texts for tokenizers that
-    never join words across white space; ids of words seen before are kept."""
+    """Token ids (little-endian, four bytes each) of texts.
+
+    For tokenizers that lower the case, drop white space and never join a run of
+    letters with what is beside it: then words can be encoded one by one, and
+    those seen before are looked up."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        # How the model's vocabulary spells letters beyond ASCII.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {c: spell(chr(c))[0][0] for c in range(0xDF, 0x100) if chr(c).isalpha()}
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        self._ends: dict[str, bytes] = {"": b""}
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        others, known, ends = [], self._known, self._ends
+        for word in words:
+            plain = _PLAIN.fullmatch(word.decode())
+            if not plain:
+                others.append(word)
+                continue
+            letters, end = plain.groups()
+            letters = letters.lower()
+            stem = letters.encode()
+            if stem not in known:
+                spelt = letters if len(stem) == len(letters) else letters.translate(self._spelling)
+                ids = [t.id for t in self._model.tokenize(spelt)]
+                known[stem] = struct.pack(f"<{len(ids)}I", *ids)
+            if end not in ends:
+                ends[end] = self._encode([end.encode()])[0]
+            known[word] = known[stem] + ends[end]
+        if others:
+            known.update(zip(others, self._encode(others)))
+
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         for text in texts:
             words = (text or b"").split()
-            new = [w for w in set(words) if w not in self._known]
+            new = set(words).difference(self._known)
             if len(self._known) + len(new) > CACHED_WORDS:
-                self._known, new = {}, list(set(words))
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+                self._known, self._ends, new = {}, {"": b""}, set(words)
+            self._learn(list(new))
             yield b"".join(map(self._known.__getitem__, words))
 
 
