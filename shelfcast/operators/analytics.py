@@ -36,32 +36,18 @@ def dataset_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def approx_dataset_summary(silver: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Rows and mean exactly, distinct stores and series by HyperLogLog.
-
-    One pass computes the exact rows and mean and the sketches.  A sketch
-    estimate that could belong to a count below ``exact_below`` is replaced
-    by an exact count; at such small cardinalities the exact distinct
-    pre-aggregates map-side to a few rows per task, so the second pass is
-    cheap.  Large cardinalities keep the estimate (relative error ``rsd``).
-    """
-    spark = silver.sparkSession
-    series = F.xxhash64("store_id", "item_id")
-    first = silver.agg(
+def approx_dataset_summary(silver: DataFrame) -> DataFrame:
+    """Rows and mean exactly, distinct stores and series by theta sketches, in
+    one pass.  A sketch of 2**14 entries is exact up to that many values and
+    within about 1% beyond."""
+    def distinct(*keys: str):
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*keys), 14)).cast("long")
+
+    return silver.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("store_id", rsd).alias("n_stores"),
-        F.approx_count_distinct(series, rsd).alias("n_series"),
+        F.coalesce(distinct("store_id"), F.lit(0)).alias("n_stores"),
+        F.coalesce(distinct("store_id", "item_id"), F.lit(0)).alias("n_series"),
         F.avg("sales").alias("mean_sales"),
-    ).first()
-    margin = 1.0 + 6 * rsd
-    n_stores, n_series = first["n_stores"], first["n_series"]
-    if n_stores < exact_below * margin:
-        n_stores = silver.select("store_id").distinct().count()
-    if n_series < exact_below * margin:
-        n_series = silver.select("store_id", "item_id").distinct().count()
-    return spark.createDataFrame(
-        [(first["n_rows"], n_stores, n_series, first["mean_sales"])],
-        "n_rows bigint, n_stores bigint, n_series bigint, mean_sales double",
     )
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_date
-from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.settings import ACCEPTED_HEADERS, COLUMN_MAP, SILVER_COLUMNS
 
 VERSION_KEYS = ["source_file", "source_mtime"]
@@ -51,7 +50,7 @@ def newest_acceptable_versions(landing: DataFrame, manifest: DataFrame,
 
 def current_rows(landing: DataFrame, manifest: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Landed rows of the newest acceptable version of each file."""
-    keep = broadcast_if_small(newest_acceptable_versions(landing, manifest, versions))
+    keep = newest_acceptable_versions(landing, manifest, versions)
     return landing.join(keep, VERSION_KEYS, "left_semi")
 
 

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.analytics import histogram
-from shelfcast.operators.joins import broadcast_if_small
 
 
 def current_forecast_rows(history: DataFrame) -> DataFrame:
     last_write = history.groupBy("forecast_date").agg(F.max("written_at").alias("written_at"))
-    return history.join(broadcast_if_small(last_write), ["forecast_date", "written_at"], "left_semi")
+    return history.join(last_write, ["forecast_date", "written_at"], "left_semi")
 
 
 def latest_forecast(history: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def forecast_revisions(history: DataFrame) -> DataFrame:
     first and last summed forecast, and the change."""
     per_write = history.groupBy("forecast_date", "written_at", "store_id").agg(F.sum("forecast_sales").alias("s"))
     writes = history.groupBy("forecast_date").agg(F.count_distinct("written_at").alias("w"))
-    rewritten = broadcast_if_small(writes.where(F.col("w") >= 2).select("forecast_date"))
+    rewritten = writes.where(F.col("w") >= 2).select("forecast_date")
     per_store = per_write.join(rewritten, "forecast_date", "left_semi").groupBy("forecast_date", "store_id").agg(
         F.count(F.lit(1)).alias("n_writes"),
         F.min_by("s", "written_at").alias("first_forecast"),

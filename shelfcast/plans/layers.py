@@ -2,54 +2,26 @@
 
 from __future__ import annotations
 
-import hashlib
-import inspect
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, features
 from shelfcast.sources import lake as lk
 from shelfcast.sources import tables
-from shelfcast.settings import SERIES_KEYS, SILVER_COLUMNS
-
-
-def _definition_digest() -> str:
-    """Digest of the code that defines silver and gold, so a changed
-    definition never reuses a table built by an older one."""
-    from shelfcast.functions import dates
-    from shelfcast import settings
-
-    text = "".join(inspect.getsource(m) for m in (cleaning, features, dates, settings))
-    return hashlib.md5(text.encode()).hexdigest()[:12]
-
-
-LAYER_VERSION = _definition_digest()
-
-
-def _inputs(folder: str):
-    return [tables.table_path(folder, "sales_landing"), tables.table_path(folder, "landing_files")]
+from shelfcast.settings import SERIES_KEYS
 
 
 def silver_of(spark: SparkSession, folder: str, lineage: bool = False) -> DataFrame:
-    """Silver of the landed rows and manifest in ``folder``, as reports read
-    it: built once per input state into the shared folder (with lineage
-    columns), then scanned."""
-    silver = lk.materialized(
-        spark, f"silver-v{LAYER_VERSION}", _inputs(folder),
-        lambda: cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder), lineage=True))
-    return silver if lineage else silver.select(*SILVER_COLUMNS)
+    """Silver of the landed rows and manifest that ``folder`` holds now."""
+    return cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder), lineage=lineage)
 
 
 def gold_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold built from ``silver_of``, materialized the same way."""
-    return lk.materialized(spark, f"gold-v{LAYER_VERSION}", _inputs(folder),
-                           lambda: features.build_gold(silver_of(spark, folder)))
+    return features.build_gold(silver_of(spark, folder))
 
 
 def causal_gold_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Causal gold (means over earlier rows only), materialized like gold."""
-    return lk.materialized(spark, f"causal-gold-v{LAYER_VERSION}", _inputs(folder),
-                           lambda: features.causal_gold(silver_of(spark, folder)))
+    """Gold with means over earlier rows only."""
+    return features.causal_gold(silver_of(spark, folder))
 
 
 def store_weeks_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ log = logging.getLogger(__name__)
 
 
 def _now():
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _all_runs(spark, lake, prior_runs):

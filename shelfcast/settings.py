@@ -89,6 +89,3 @@ SPLIT_THRESHOLD = "cccd"
 
 # A landed row counts as late when it arrives more than this many days after its week.
 LATE_AFTER_DAYS = 9
-
-# Upper bound on rows of a side that may be broadcast after a runtime count.
-BROADCAST_MAX_ROWS = 1_000_000

@@ -9,9 +9,7 @@ and gold can always be rebuilt from bronze.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,10 +129,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
        .partitionBy(*partition_by).parquet(path))
 
 
-def max_value(df: DataFrame, col: str):
-    return df.agg(F.max(col)).first()[0]
-
-
 def read_latest_forecast_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the greatest ``date=`` partition of a forecast folder
     (all part files), or an empty frame when there is none.
@@ -154,36 +148,3 @@ def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def input_signature(spark: SparkSession, paths) -> str:
-    """md5 over each input path's size, file count and modification time
-    (one summary call per path, not one per file): it changes whenever a
-    file is added, removed or rewritten."""
-    parts = []
-    for p in sorted(paths):
-        jpath, fs = _fs(spark, p)
-        st = fs.getFileStatus(jpath)
-        summary = fs.getContentSummary(jpath)
-        parts.append(f"{p}|{summary.getLength()}|{summary.getFileCount()}|{st.getModificationTime()}")
-    return hashlib.md5("\n".join(parts).encode()).hexdigest()
-
-
-def materialized(spark: SparkSession, name: str, inputs, build: Callable[[], DataFrame]) -> DataFrame:
-    """A table derived from ``inputs``, written once under the shared root and
-    read back by every later caller with the same inputs.
-
-    The folder name carries ``name`` and the input signature, so a changed
-    input builds a new table.  Each build writes its own attempt folder; only
-    attempts whose write committed (``_SUCCESS`` present) are read.
-    """
-    base = f"{shared_root(spark).rstrip('/')}/materialized/{name}-{input_signature(spark, inputs)}"
-    jbase, fs = _fs(spark, base)
-    if fs.exists(jbase):
-        for st in sorted(fs.listStatus(jbase), key=lambda x: x.getPath().getName()):
-            attempt = st.getPath().toString()
-            if fs.exists(_fs(spark, f"{attempt}/_SUCCESS")[0]):
-                return spark.read.parquet(attempt)
-    attempt = f"{base}/{uuid.uuid4().hex}"
-    overwrite(build(), attempt)
-    return spark.read.parquet(attempt)
