@@ -9,7 +9,7 @@ is kept.
 
 Equal vectors count as one while searching.  Vectors that are null, empty, zero
 or hold a null or non-finite component link with nothing, and neither do those
-of another length than the most vectors of a shard.  A row without an id links
+of another length than most vectors have.  A row without an id links
 with nothing and isn't kept.
 """
 
@@ -28,8 +28,11 @@ from shelfcast.llm.small_world import SmallWorld
 from shelfcast.sources.tables import read_table
 
 LEAST = 0.95
-#: Each shard's vectors must fit a task; every vector searches every shard.
-SHARDS = 12
+#: A shard holds about so many vectors, which must fit a task; every vector
+#: searches every shard.
+SHARD_ROWS = 20_000
+#: Fewer shards than this would leave a small cluster idle.
+LEAST_SHARDS = 12
 BEAM = 16
 AUDITED = 200
 RECALL = 0.99
@@ -66,7 +69,7 @@ class Shard:
         return (np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])) if out else (rows, rows)
 
 
-def search_shards(vectors: DataFrame, shards: int = SHARDS, least: float = LEAST) -> DataFrame:
+def search_shards(vectors: DataFrame, shards: int, least: float = LEAST) -> DataFrame:
     """Rows ``a, b, n``: ``n`` more links of vector ``a``, or a link between
     ``a`` and ``b`` (then ``n`` is null).  Of all links only so many come out
     as keep connected what they connect."""
@@ -111,8 +114,9 @@ def search_shards(vectors: DataFrame, shards: int = SHARDS, least: float = LEAST
             .mapInArrow(run, "a long, b long, n long"))
 
 
-def near_duplicates(table: DataFrame, shards: int = SHARDS, least: float = LEAST) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``table``."""
+def near_duplicates(table: DataFrame, shards: int | None = None, least: float = LEAST) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``table``.
+    The number of ``shards`` follows that of the vectors unless given."""
     vector = F.col("embedding").cast("array<double>")
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = (F.size(vector) > 0) & ~bad & F.exists(vector, lambda x: x != 0) & F.col("vec_id").isNotNull()
@@ -120,9 +124,10 @@ def near_duplicates(table: DataFrame, shards: int = SHARDS, least: float = LEAST
                         F.when(F.coalesce(usable, F.lit(False)), vector).alias("embedding"))
     alike = rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
-    usual = alike.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).select("n")
-    vectors = alike.join(F.broadcast(usual), F.size("embedding") == F.col("n")).select(
-        F.col("first_id").alias("vec_id"), "weight", "embedding")
+    usual = alike.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    length, number = usual or (0, 0)
+    vectors = alike.where(F.size("embedding") == length).select(F.col("first_id").alias("vec_id"), "weight", "embedding")
+    shards = shards or max(LEAST_SHARDS, -(-number // SHARD_ROWS))
     found = checkpointed(search_shards(vectors, shards, least))
     group = components(found.where("n is null").select("a", "b"))
     counts = found.where("n is not null").groupBy("a").agg(F.sum("n").alias("n"))
