@@ -110,7 +110,7 @@ def search_shards(vectors: DataFrame, shards: int, least: float = LEAST) -> Data
 
     own = vectors.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"), "query": F.lit(0)})
     asked = vectors.withColumns({"shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), "query": F.lit(1)})
-    return (own.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "query", "vec_id")
+    return (own.unionByName(asked).repartition(4 * shards, "shard").sortWithinPartitions("shard", "query", "vec_id")
             .mapInArrow(run, "a long, b long, n long"))
 
 
