@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.settings import LANDING_SCHEMA
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -17,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def landing(spark: SparkSession, folder: str) -> DataFrame:
     """Landed sales rows: one row per CSV line, with file path and mtime."""
-    return read_table(spark, folder, "sales_landing")
+    return spark.read.schema(LANDING_SCHEMA).parquet(table_path(folder, "sales_landing"))
 
 
 def manifest(spark: SparkSession, folder: str) -> DataFrame:
