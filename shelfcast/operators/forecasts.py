@@ -98,3 +98,18 @@ def forecast_accuracy_by_store(vs_actual: DataFrame) -> DataFrame:
     return vs_actual.where(F.col("actual_sales").isNotNull()).groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n_dates"), F.sqrt(F.avg(e * e)).alias("rmse"),
         F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias"), F.avg("abs_pct_error").alias("mape"))
+
+
+def series_forecast_accuracy(predictions: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per store and item: weeks with both a prediction and actual sales, and
+    the errors over them.  Of a forecast date only the last write counts."""
+    last = predictions.groupBy("forecast_date").agg(F.max("written_at").alias("written_at"))
+    error = F.col("prediction") - F.col("sales")
+    pairs = (predictions.join(last, ["forecast_date", "written_at"], "left_semi")
+             .where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
+             .select("store_id", "item_id", F.col("forecast_date").alias("date"), "prediction")
+             .join(silver.select("store_id", "item_id", "date", "sales"), ["store_id", "item_id", "date"]))
+    return pairs.groupBy("store_id", "item_id").agg(
+        F.count(F.lit(1)).alias("n_weeks"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+        F.avg(F.try_divide(F.abs(error) * 100.0, F.abs("sales"))).alias("mape"))

@@ -84,3 +84,8 @@ def layer_status(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_accuracy_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Which stores the written forecasts miss most, over every forecast date."""
     return forecasts.forecast_accuracy_by_store(forecast_vs_actual(spark, folder))
+
+
+def series_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.series_forecast_accuracy(tables.read_table(spark, folder, "item_forecasts"),
+                                              silver_of(spark, folder))

@@ -70,3 +70,12 @@ FORECAST_ACCURACY_BY_STORE_SQL = "WITH v AS (" + FORECAST_VS_ACTUAL_SQL + """)
 SELECT store_id, count(*) AS n_dates, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, avg(error) AS bias,
        avg(abs_pct_error) AS mape
 FROM v WHERE actual_sales IS NOT NULL GROUP BY store_id"""
+
+SERIES_FORECAST_ACCURACY_SQL = SILVER_CTE + """
+SELECT f.store_id, f.item_id, count(*) AS n_weeks, sqrt(avg((prediction - sales) ** 2)) AS rmse,
+       avg(abs(prediction - sales)) AS mae, avg(prediction - sales) AS bias,
+       avg(100 * abs(prediction - sales) / nullif(abs(sales), 0)) AS mape
+FROM item_forecasts f JOIN silver s ON s.store_id = f.store_id AND s.item_id = f.item_id AND s.date = f.forecast_date
+WHERE NOT isnan(prediction)
+  AND written_at = (SELECT max(written_at) FROM item_forecasts g WHERE g.forecast_date = f.forecast_date)
+GROUP BY f.store_id, f.item_id"""

@@ -52,6 +52,7 @@ CASES = [
     (forecast_reports.forecast_missing_stores, forecast_reports_sql.FORECAST_MISSING_STORES_SQL, ["store_id"]),
     (forecast_reports.layer_status, forecast_reports_sql.LAYER_STATUS_SQL, ["layer"]),
     (forecast_reports.forecast_accuracy_by_store, forecast_reports_sql.FORECAST_ACCURACY_BY_STORE_SQL, ["store_id"]),
+    (forecast_reports.series_forecast_accuracy, forecast_reports_sql.SERIES_FORECAST_ACCURACY_SQL, ["store_id", "item_id"]),
     (etl.ingest_bronze, etl_sql.INGEST_BRONZE_SQL, ["source_file", "source_mtime", "line_no"]),
     (etl.etl_raw_to_gold, etl_sql.ETL_RAW_TO_GOLD_SQL, ["store_id", "item_id", "date"]),
 ]
