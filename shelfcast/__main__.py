@@ -48,13 +48,16 @@ def _score(spark, args, lake, model=None):
         from pyspark.ml import PipelineModel
         from pyspark.sql import functions as F
 
-        newest = (spark.read.parquet(lake.registry).where(F.col("name") == args.model_name)
-                  .orderBy(F.col("version").desc()).first())
-        model = modeling.loadable_serving_model(
-            tables.model_versions(spark, args.input), tables.model_runs(spark, args.input),
-            args.model_name, args.stage, args.model_path)
-        if model is None and newest is not None:
-            model = PipelineModel.load(newest["source"])
+        if args.model_path:
+            model = PipelineModel.load(args.model_path)
+        else:
+            model = modeling.loadable_serving_model(
+                tables.model_versions(spark, args.input), tables.model_runs(spark, args.input),
+                args.model_name, args.stage, None)
+        if model is None and lk.exists(spark, lake.registry):
+            newest = (spark.read.parquet(lake.registry).where(F.col("name") == args.model_name)
+                      .orderBy(F.col("version").desc()).first())
+            model = newest and PipelineModel.load(newest["source"])
         if model is None:
             raise LookupError("no loadable model: train first or pass --model-path")
     written = modeling.write_forecast(spark, modeling.score_snapshot(model, features.latest_snapshot(gold)), lake)

@@ -22,5 +22,5 @@ def test_score_with_a_bad_explicit_model_path_raises(spark):
     folder = os.path.join(data_root(), "sf0.001")
     lake = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "lake")
     main(["etl", "--input", folder, "--lake", lake])
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="no-such-model"):
         main(["score", "--input", folder, "--lake", lake, "--model-path", f"{lake}/no-such-model"])
