@@ -1,9 +1,11 @@
 """Shards of documents by balanced label propagation.
 
 Documents with equal texts are linked.  Linked documents start spread evenly,
-then move, round by round, to the shard where most of their links are, as far
-as that shard has room.  Documents without links fill the room that is left, so
-row counts of shards differ by one at most.  A group too large for a shard
+then all move to the shard where most of their links are.  As everyone in a
+group is linked to everyone else, one vote settles its wish; rows that leave a
+shard make room for others.  Groups whose shard is full ask others, until no
+group can move.  Documents without links fill the room that is left, so row
+counts of shards differ by one at most.  A group that fits no shard as a whole
 spreads over several.  All steps are joins and aggregates over rows without
 texts.  A null text counts as empty; rows with equal ids are separate documents.
 """
@@ -17,7 +19,6 @@ from shelfcast.llm.checkpoints import checkpointed
 from shelfcast.sources.tables import read_table
 
 SHARDS = 16
-ROUNDS = 3
 #: Ranks are counted in so many blocks of groups times blocks of documents, so
 #: neither a large shard nor a large group is ranked by one task.
 GROUP_BLOCKS = 128
@@ -45,47 +46,74 @@ def ranked(rows: DataFrame, within: Column | None = None) -> DataFrame:
         "rank", F.col("_ahead") + own - 1).drop("_within", "_block", "_ahead")
 
 
-def _by_shard(values: list[int], shard: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), shard + 1)
-
-
 def _counts(rows: DataFrame, shard: str, shards: int) -> list[int]:
     found = {r[0]: r[1] for r in rows.groupBy(shard).count().collect()}
     return [found.get(s, 0) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, room: list[int], rounds: int = ROUNDS) -> DataFrame:
+def accept(asking: dict[int, list[int]], room: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """``n_same, wish, since, upto, shard``: which of the groups of ``n_same``
+    rows that wish for a shard go to which one, counted from 0.
+
+    ``asking`` has the number of groups by size and wish.  Large groups choose
+    first.  Those that find their shard full ask the one with most room, until
+    no group that is left fits anywhere."""
+    room, out = list(room), []
+    for n_same in sorted(asking, reverse=True):
+        placed = []
+        for wish, count in enumerate(asking[n_same]):
+            placed.append(min(count, room[wish] // n_same))
+            room[wish] -= placed[wish] * n_same
+            out.append((n_same, wish, 0, placed[wish], wish))
+        for wish, count in enumerate(asking[n_same]):
+            while placed[wish] < count:
+                shard = max(range(len(room)), key=room.__getitem__)
+                fit = min(count - placed[wish], room[shard] // n_same)
+                if not fit:
+                    break
+                room[shard] -= fit * n_same
+                out.append((n_same, wish, placed[wish], placed[wish] + fit, shard))
+                placed[wish] += fit
+    return [x for x in out if x[2] < x[3]]
+
+
+def propagate(linked: DataFrame, room: list[int]) -> DataFrame:
     """``linked`` with ``shard``: rows end up where their groups are, and no
-    shard gets more rows than it has room for."""
+    shard gets more rows than it has room for.  Rows of groups that fit nowhere
+    as a whole have none."""
     shards = len(room)
-    rows = checkpointed(ranked(linked).withColumn("shard", (F.col("rank") % shards).cast("int")).drop("rank"))
-    for _ in range(rounds):
-        # A group's wish is the shard that most of its rows are in; on a tie
-        # the group's own hash decides, so that ties spread evenly.
-        votes = rows.groupBy("same", "shard").count().groupBy("same").agg(
-            F.max_by("shard", F.struct("count", F.xxhash64("same", "shard"))).alias("wish"))
-        wishes = rows.join(votes, "same")
-        free = [r - n for r, n in zip(room, _counts(rows, "shard", shards))]
-        moving = ranked(wishes.where("wish != shard"), F.col("wish"))
-        moved = moving.withColumn("shard", F.when(F.col("rank") < _by_shard(free, F.col("wish")), F.col("wish"))
-                                  .otherwise(F.col("shard"))).select(*rows.columns)
-        rows = checkpointed(wishes.where("wish = shard").select(*rows.columns).unionByName(moved))
-    return rows
-
-
-def assign(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+    start = ranked(linked).withColumn("start", (F.col("rank") % shards).cast("int"))
+    # A group's wish is the shard that most of its rows are in; on a tie the
+    # group's own hash decides, so that ties spread evenly.
+    groups = checkpointed(
+        start.groupBy("same", "size", "start").agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id"))
+        .groupBy("same", "size").agg(F.max_by("start", F.struct("count", F.xxhash64("same", "start"))).alias("wish"),
+                                     F.sum("count").alias("n_same"), F.min("doc_id").alias("doc_id")))
+    asking: dict[int, list[int]] = {}
+    for n_same, wish, count in groups.groupBy("n_same", "wish").count().collect():
+        asking.setdefault(n_same, [0] * shards)[wish] = count
+    places = linked.sparkSession.createDataFrame(
+        accept(asking, room), "n_same long, wish int, since long, upto long, shard int")
+    placed = ranked(groups, F.struct("n_same", "wish")).join(F.broadcast(places), ["n_same", "wish"]).where(
+        "since <= rank and rank < upto").select("same", "shard")
+    return checkpointed(linked.join(placed, "same", "left"))
+
+
+def assign(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Shard and slot of every document."""
     rows = described(docs)
     groups = rows.groupBy("same").agg(F.count("*").alias("n_same")).where("n_same > 1")
     rows = checkpointed(rows.join(groups, "same", "left").withColumn("linked", F.col("n_same").isNotNull()).drop("n_same"))
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    linked = propagate(rows.where("linked"), room, rounds)
-    left = [r - n for r, n in zip(room, _counts(linked, "shard", shards))]
+    linked = propagate(rows.where("linked"), room)
+    together = linked.where("shard is not null")
+    left = [r - n for r, n in zip(room, _counts(together, "shard", shards))]
     bounds = F.array(*[F.lit(sum(left[:s + 1])).cast("long") for s in range(shards)])
-    alone = ranked(rows.where("not linked")).withColumn(
+    others = rows.where("not linked").unionByName(linked.where("shard is null").select(*rows.columns))
+    filling = ranked(others).withColumn(
         "shard", F.size(F.filter(bounds, lambda bound: bound <= F.col("rank")))).select(*linked.columns)
-    placed = checkpointed(linked.unionByName(alone))
+    placed = checkpointed(together.unionByName(filling))
     return ranked(placed, F.col("shard")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("rank").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))

@@ -144,6 +144,19 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, rows):
     assert all(len(s) == 1 for s in where.values())
 
 
+def test_shards_keep_equal_texts_together_if_all_have_copies(spark):
+    sizes = [2 + i % 9 for i in range(300)]
+    texts = [f"made up {i}" for i, n in enumerate(sizes) for _ in range(n)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    where, rows = defaultdict(set), Counter()
+    for r in sharding.assign(table, shards=8).collect():
+        where[texts[r.doc_id]].add(r.shard)
+        rows[r.shard] += 1
+    assert sum(rows.values()) == len(texts) and max(rows.values()) - min(rows.values()) <= 1
+    # Even shards may leave no room for the last group of each as a whole.
+    assert sum(len(s) > 1 for s in where.values()) < 8
+
+
 def test_mix_comes_near_targets(docs, rows):
     found = mixing.taken(docs).collect()
     total = sum(len(WORD.findall(r[1] or "")) for r in rows)
