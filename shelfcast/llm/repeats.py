@@ -36,6 +36,14 @@ def first_copies(docs: DataFrame) -> DataFrame:
     return docs.groupBy("body").agg(F.min("rank").alias("first_rank"))
 
 
+def documents_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with rows repeated in full only once: they are one document,
+    so none of them is a later copy of another."""
+    keys = np.stack([batch.column("rank").to_numpy(), batch.column("body").to_numpy()])
+    first = np.unique(keys, axis=1, return_index=True)[1]
+    return batch if len(first) == len(batch) else batch.take(pa.array(np.sort(first)))
+
+
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """Least of each run of ``width`` values."""
     size = 1

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.repeats import CHUNK_BYTES, first_copies, in_lists, keyed, scouts, suspects
+from shelfcast.llm.repeats import CHUNK_BYTES, documents_of, first_copies, in_lists, keyed, scouts, suspects
 from shelfcast.llm.text_arrays import PrefixHash, Texts, Words, byte_hash, covered, texts_of, words_of
 from shelfcast.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def repeated_windows(docs: DataFrame, size: int = SIZE) -> DataFrame:
         return words.text()[start[new]], value[new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(documents_of, batches):
             rank, body = batch.column("rank").to_numpy(), batch.column("body").to_numpy()
             for lo, hi, texts in texts_of(batch.column("text"), CHUNK_BYTES):
                 words, items, start, _, value = _scouts(texts, size)

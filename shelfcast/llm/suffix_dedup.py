@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.repeats import CHUNK_BYTES, first_copies, in_lists, keyed, scouts, suspects
+from shelfcast.llm.repeats import CHUNK_BYTES, documents_of, first_copies, in_lists, keyed, scouts, suspects
 from shelfcast.llm.suffix_sort import equal_suffixes
 from shelfcast.llm.text_arrays import PrefixHash, Texts, byte_hash, covered, mix, texts_of
 from shelfcast.sources.tables import read_table
@@ -143,7 +143,7 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
         return _text_of(texts, start[new]), value[new]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(documents_of, batches):
             yield from _stretches(batch, size)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,6 +88,14 @@ def test_repeated_bytes_go(docs, rows):
     assert all(r.n_chars == len(r.text) for r in cleaned.collect())
 
 
+@pytest.mark.parametrize("module", [substring_dedup, suffix_dedup])
+def test_rows_repeated_in_full_keep_their_text(spark, module):
+    text = " ".join(f"made{i}up" for i in range(60))
+    rows = [(1, text), (1, text), (None, text[::-1]), (None, text[::-1]), (2, "more " + text)]
+    found = module.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, r.n_removed > 0) for r in found) == [(0, False), (0, False), (1, False), (1, False), (2, True)]
+
+
 def _shingles(text, size=4):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
