@@ -20,6 +20,8 @@ from shelfcast.llm.text_arrays import PrefixHash, Texts, texts_of, windows_of
 
 _LOW = np.uint64(0xFFFFFFFF)
 CHUNK_BYTES = 4 << 20
+#: One in so many texts tells which scouts are common.
+SHARE = 16
 
 
 def keyed(docs: DataFrame, *others: Column) -> DataFrame:
@@ -106,6 +108,23 @@ def repeated_scouts(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, n
             .where("repeats").groupBy("body").agg(F.collect_set("scout").alias("scouts")))
 
 
+def common_scouts(docs: DataFrame, find: Callable[[Texts], np.ndarray], most: int) -> np.ndarray:
+    """Scouts that come about ``most`` times or more, as ``find`` gives them.
+
+    A share of the texts is enough to tell: how work is dealt depends on this, but
+    no result does."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts in texts_of(batch.column("text"), CHUNK_BYTES):
+                value, times = np.unique(find(texts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(times)], names=["scout", "times"])
+
+    found = (docs.where(F.pmod("body", F.lit(SHARE)) == 0).select("text").mapInArrow(run, "scout long, times long")
+             .groupBy("scout").agg(F.sum("times").alias("times")).where(F.col("times") * SHARE >= most))
+    return np.array([r.scout for r in found.select("scout").collect()], np.int64).view(np.uint64)
+
+
 def suspects(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """First documents of each text that has repeated scouts, with these.
 

@@ -9,7 +9,8 @@ on their bytes, and all but the first of each are removed.
 Null and empty texts have no bytes.  Of rows with equal ids and different
 texts, the order is that of a hash; rows repeated in full are one document.  A
 task holds the different stretches around one scout; equal ones meet only once
-for each chunk of documents.
+for each chunk of documents.  Around a scout that is too common for one task,
+each window meets only windows with the same hash, so these spread over many.
 """
 
 from __future__ import annotations
@@ -22,13 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.repeats import CHUNK_BYTES, documents_of, first_copies, in_lists, keyed, scouts, suspects
+from shelfcast.llm.repeats import CHUNK_BYTES, common_scouts, documents_of, first_copies, in_lists, keyed, scouts, suspects
 from shelfcast.llm.suffix_sort import equal_suffixes
 from shelfcast.llm.text_arrays import PrefixHash, Texts, byte_hash, covered, mix, texts_of
 from shelfcast.sources.tables import read_table
 
 SIZE = 100
 GRAM = 32
+#: Stretches around one scout that a task may hold: about 5 KB each in the sort.
+MOST = 10_000
+#: Stretches in one batch, so that their bytes don't add up.
+ROWS = 1 << 16
 
 _STRETCHES = "scout long, lane int, rank long, body long, start int, length int, back int, stretch binary"
 
@@ -42,15 +47,21 @@ def _text_of(texts: Texts, at: np.ndarray) -> np.ndarray:
     return np.searchsorted(texts.offsets, at, "right") - 1
 
 
-def _stretches(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one scout, where that scout repeats."""
+def _stretches(batch: pa.RecordBatch, size: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one scout, where that scout repeats.  A window
+    whose scout is ``common`` is a run of its own and its own scout."""
     rank, body = batch.column("rank").to_numpy(), batch.column("body").to_numpy()
     for lo, hi, texts in texts_of(batch.column("text"), CHUNK_BYTES):
         items, start, scout, value = _scouts(texts, size)
-        hit = in_lists(value, batch.column("scouts").slice(lo, hi - lo))
+        # Neighbours mostly share a scout, which is looked up once.
+        first = np.flatnonzero(np.append(True, value[1:] != value[:-1])[:len(value)])
+        times = np.diff(np.append(first, len(value)))
+        hit = np.repeat(in_lists(value[first], batch.column("scouts").slice(lo, hi - lo)), times)
+        alone = np.repeat(np.isin(value[first], common), times)[hit]
         start, scout, value = start[hit], scout[hit], value[hit]
+        scout[alone], value[alone] = start[alone], items.of(start[alone], start[alone] + size)
         new = np.ones(len(start), bool)
-        new[1:] = (scout[1:] != scout[:-1]) | (start[1:] != start[:-1] + 1)
+        new[1:] = (scout[1:] != scout[:-1]) | (value[1:] != value[:-1]) | (start[1:] != start[:-1] + 1)
         first = np.flatnonzero(new)
         end = start[np.append(first[1:], len(start)) - 1] + size if len(first) else start
         start, scout, value = start[first], scout[first], value[first]
@@ -63,16 +74,18 @@ def _stretches(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         later[1:] = key[order[1:]] == key[order[:-1]]
         head = order[np.maximum.accumulate(np.where(later, 0, np.arange(len(order))))]
         data = texts.data.tobytes()
-        stretch = [data[a:b] for a, b in zip(start[order].tolist(), end[order].tolist())]
-        for i in np.flatnonzero(later):
-            if stretch[i] == data[start[head[i]]:end[head[i]]]:
-                stretch[i] = None
-        lane = np.array([s is None for s in stretch], bool) * (text[order] + 1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(value[order].view(np.int64)), pa.array(lane.astype(np.int32)), pa.array(rank[lo:hi][text[order]]),
-             pa.array(body[lo:hi][text[order]]), pa.array(place[order].astype(np.int32)),
-             pa.array((end - start)[order].astype(np.int32)), pa.array((scout - start)[order].astype(np.int32)),
-             pa.array(stretch, pa.binary())], names=[c.split()[0] for c in _STRETCHES.split(", ")])
+        for since in range(0, len(order), ROWS):
+            own, first = order[since:since + ROWS], head[since:since + ROWS]
+            stretch = [data[a:b] for a, b in zip(start[own].tolist(), end[own].tolist())]
+            for i in np.flatnonzero(own != first):
+                if stretch[i] == data[start[first[i]]:end[first[i]]]:
+                    stretch[i] = None
+            lane = np.array([s is None for s in stretch], bool) * (text[own] + 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(value[own].view(np.int64)), pa.array(lane.astype(np.int32)), pa.array(rank[lo:hi][text[own]]),
+                 pa.array(body[lo:hi][text[own]]), pa.array(place[own].astype(np.int32)),
+                 pa.array((end - start)[own].astype(np.int32)), pa.array((scout - start)[own].astype(np.int32)),
+                 pa.array(stretch, pa.binary())], names=[c.split()[0] for c in _STRETCHES.split(", ")])
 
 
 def _repeats(table: pa.Table, size: int) -> pa.RecordBatch:
@@ -132,9 +145,9 @@ def _repeats(table: pa.Table, size: int) -> pa.RecordBatch:
                                        pa.array((at + gone_to)[gone])], names=["body", "start", "end"])
 
 
-def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
-    """``body, start, end`` in bytes: parts of documents (as of ``keyed``) that
-    repeat earlier text.  They may overlap."""
+def stretches(docs: DataFrame, size: int = SIZE, most: int = MOST) -> DataFrame:
+    """Parts of documents (as of ``keyed``) that may repeat; those with one
+    ``scout`` and ``lane`` have to meet."""
 
     def find(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         _, start, scout, value = _scouts(texts, size)
@@ -142,9 +155,25 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
         new[1:] = scout[1:] != scout[:-1]
         return _text_of(texts, start[new]), value[new]
 
+    def different(texts: Texts) -> np.ndarray:
+        items, start, scout, value = _scouts(texts, size)
+        first = np.flatnonzero(np.append(True, scout[1:] != scout[:-1])[:len(scout)])
+        end = start[np.append(first[1:], len(start)) - 1] + size if len(first) else start
+        key = mix(items.of(start[first], end) + value[first]) + (scout - start)[first].astype(np.uint64)
+        return value[first][np.unique(key, return_index=True)[1]]
+
+    common = common_scouts(docs, different, most)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(documents_of, batches):
-            yield from _stretches(batch, size)
+            yield from _stretches(batch, size, common)
+
+    return suspects(docs, find).mapInArrow(cut, _STRETCHES)
+
+
+def repeated_spans(docs: DataFrame, size: int = SIZE, most: int = MOST) -> DataFrame:
+    """``body, start, end`` in bytes: parts of documents (as of ``keyed``) that
+    repeat earlier text.  They may overlap."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -160,7 +189,7 @@ def repeated_spans(docs: DataFrame, size: int = SIZE) -> DataFrame:
         if held:
             yield _repeats(pa.Table.from_batches(held), size)
 
-    return (suspects(docs, find).mapInArrow(cut, _STRETCHES).repartition("scout", "lane")
+    return (stretches(docs, size, most).repartition("scout", "lane")
             .sortWithinPartitions("scout", "rank", "body", "start").mapInArrow(compare, "body long, start long, end long"))
 
 

@@ -15,6 +15,7 @@ import pytest
 from shelfcast.llm import (
     mixing, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, suffix_dedup, toxicity,
 )
+from shelfcast.llm.repeats import keyed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score int"
@@ -96,6 +97,21 @@ def test_rows_repeated_in_full_keep_their_text(spark, module):
     assert sorted((r.doc_id or 0, r.n_removed > 0) for r in found) == [(0, False), (0, False), (1, False), (1, False), (2, True)]
 
 
+def test_a_common_phrase_does_not_gather_in_one_task(spark):
+    random.seed(5)
+    noise = lambda: "".join(random.choices("abcdefgh ", k=150))
+    phrase, passage = noise()[:95], noise()
+    rows = [(i, noise() + phrase + (passage if i % 10 == 0 else noise())) for i in range(200)]
+    docs = keyed(spark.createDataFrame(rows, "doc_id long, text string"))
+    meeting = lambda most: max(r["count"] for r in suffix_dedup.stretches(docs, most=most).groupBy("scout", "lane").count().collect())
+    assert meeting(10_000) > 150 and meeting(50) < 75
+    gone = defaultdict(set)
+    for r in suffix_dedup.repeated_spans(docs, most=50).join(docs, "body").collect():
+        gone[r.doc_id].update(range(r.start, r.end))
+    want = {d: {i for i, g in enumerate(g) if g} for (d, _), (_, g) in _removed(lambda t: list(t.encode()), 100, rows).items()}
+    assert gone == {d: g for d, g in want.items() if g} and len(gone) >= 19
+
+
 def _shingles(text, size=4):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
