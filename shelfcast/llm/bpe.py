@@ -33,6 +33,8 @@ CACHED_WORDS = 500_000
 LONGEST_CACHED = 64
 #: Characters of a text that are split into words at a time.
 SLICE = 1 << 20
+#: Documents in a batch of results.
+ROWS = 500
 
 #: White space as the words of such vocabularies know it.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -58,24 +60,39 @@ class _Known(dict):
         return ids
 
 
-class Vocabulary:
-    """Merges, tokens and special tokens of a vocabulary file."""
+def _read(path: str) -> tuple[dict, list[dict], int]:
+    """Model and special tokens of a vocabulary file, and one more than the
+    greatest id."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, special, words = spec["model"], spec["added_tokens"], spec["pre_tokenizer"] or {}
+    if (spec["normalizer"] or words.get("type") != "ByteLevel" or words["add_prefix_space"] or not words["use_regex"]
+            or any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+            or any(t[k] for t in special for k in ("single_word", "lstrip", "rstrip"))):
+        raise ValueError(f"{path} is not a plain byte-level vocabulary")
+    return model, special, 1 + max([*model["vocab"].values(), *(t["id"] for t in special)])
+
+
+def _byte_values() -> dict[str, int]:
+    """Byte that each character of a token stands for: printable Latin
+    characters for themselves, those from U+0100 on for the other bytes."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
+
+
+class Encoder:
+    """Token ids of texts."""
 
     def __init__(self, path: str):
         import ahocorasick
-        from tokenizers import Tokenizer
-
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        model, special = spec["model"], spec["added_tokens"]
-        plain = not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
-        if (spec["normalizer"] or (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel" or not plain
-                or any(t[k] for t in special for k in ("single_word", "lstrip", "rstrip"))):
-            raise ValueError(f"{path} is not a plain byte-level vocabulary")
+        from tokenizers import pre_tokenizers
+
+        model, special, size = _read(path)
         # Splits a text into the words that merges stay within, spelt as in the vocabulary.
-        self._split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        self._split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
+        self._spelling = {byte: char for char, byte in _byte_values().items()}
         ids = model["vocab"]
-        size = 1 + max([*ids.values(), *(t["id"] for t in special)])
         self._length, self._made, self._halves = [0] * size, [-1] * size, [(0, 0)] * size
         self._rank: dict[tuple[int, int], int] = {}
         for rank, merge in enumerate(model["merges"]):
@@ -84,36 +101,24 @@ class Vocabulary:
             if self._made[token] >= 0 or max(self._made[halves[0]], self._made[halves[1]]) >= rank:
                 raise ValueError(f"merge {rank} of {path} is out of order")
             self._made[token], self._halves[token], self._rank[halves] = rank, halves, rank
+        # Tokens that their own text is encoded as; halves come before the whole.
+        whole = [False] * size
         self._ending = ahocorasick.Automaton()
-        for token, number in ids.items():
+        for token, number in sorted(ids.items(), key=lambda item: self._made[item[1]]):
             self._length[number] = len(token)
-            if len(token) == 1 or self._made[number] >= 0:
+            left, right = self._halves[number]
+            whole[number] = len(token) == 1 or self._made[number] >= 0 and whole[left] and whole[right] and (
+                self._stay_apart(left, right, self._made[number]))
+            if whole[number]:
                 self._ending.add_word(token, number)
         self._ending.make_automaton()
-        self._apart = lru_cache(1 << 18)(self._stay_apart)
-        self._whole = lru_cache(None)(self._is_whole)
+        self._apart = lru_cache(1 << 17)(self._stay_apart)
 
         self._special = {t["content"]: struct.pack("<I", t["id"]) for t in special}
         names = sorted(map(re.escape, self._special), key=len, reverse=True)
         self._find_special = re.compile("(" + "|".join(names) + ")") if names else None
         self._words, self._known = _Known(self._encode_word), _Known(self._encode_piece)
 
-        byte_of = self._byte_values()
-        self._spelling = {byte: char for char, byte in byte_of.items()}
-        self._bytes = [b""] * size
-        for token, number in ids.items():
-            self._bytes[number] = bytes(byte_of[c] for c in token)
-        for t in special:
-            self._bytes[t["id"]] = t["content"].encode()
-
-    @staticmethod
-    def _byte_values() -> dict[str, int]:
-        """Byte that each character of a token stands for: printable Latin
-        characters for themselves, those from U+0100 on for the other bytes."""
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = sorted(set(range(256)) - set(printable))
-        return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
-
     def _stay_apart(self, left: int, right: int, before: int = 1 << 40) -> bool:
         """Whether no merge joins the end of ``left`` to the start of ``right``
         while these are made, or up to merge ``before``.
@@ -133,26 +138,18 @@ class Vocabulary:
             else:
                 return True
 
-    def _is_whole(self, token: int) -> bool:
-        """Whether the text of a token is encoded as this token."""
-        if self._made[token] < 0:
-            return True
-        left, right = self._halves[token]
-        return self._whole(left) and self._whole(right) and self._stay_apart(left, right, self._made[token])
-
     def word_ids(self, word: str) -> list[int]:
         """Ids of one word in the vocabulary's spelling."""
-        last = array("i", [-1]) * (len(word) + 1)
-        for at, token in self._ending.iter(word):
-            end = at + 1
-            if last[end] < 0:
-                start = end - self._length[token]
-                if self._whole(token) and (start == 0 or self._apart(last[start], token)):
-                    last[end] = token
-        ids, end = [], len(word)
-        while end:
+        last, length, apart, done = array("i", [-1]) * len(word), self._length, self._apart, -1
+        for end, token in self._ending.iter(word):
+            if end != done:
+                before = end - length[token]
+                if before < 0 or apart(last[before], token):
+                    last[end], done = token, end
+        ids, end = [], len(word) - 1
+        while end >= 0:
             ids.append(last[end])
-            end -= self._length[last[end]]
+            end -= length[last[end]]
         return ids[::-1]
 
     def _encode_word(self, word: str) -> bytes:
@@ -181,6 +178,18 @@ class Vocabulary:
                 at = end
         return b"".join(out)
 
+
+class Decoder:
+    """Texts of token ids."""
+
+    def __init__(self, path: str):
+        model, special, size = _read(path)
+        byte_of, self._bytes = _byte_values(), [b""] * size
+        for token, number in model["vocab"].items():
+            self._bytes[number] = bytes(map(byte_of.__getitem__, token))
+        for token in special:
+            self._bytes[token["id"]] = token["content"].encode()
+
     def decode(self, ids: bytes) -> str:
         """Text of token ids; unknown ids have none."""
         found = np.frombuffer(ids, "<u4")
@@ -190,9 +199,21 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def vocabulary(path: str) -> Vocabulary:
-    """The vocabulary of a file, loaded once in each Python process."""
-    return Vocabulary(path)
+def encoder(path: str) -> Encoder:
+    """Loaded once in each Python process, as is ``decoder``."""
+    return Encoder(path)
+
+
+@lru_cache(maxsize=1)
+def decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows at a time, as their ids and texts are held beside them."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -200,8 +221,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     bytes each.  ``tokenizer`` is a path that all executors can open."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary(tokenizer)
-        for batch in batches:
+        known = encoder(tokenizer)
+        for batch in _slices(batches):
             ids = pa.array((known.encode(text.as_py() or "") for text in batch.column("text")), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
 
@@ -212,8 +233,8 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, ids, text`` for rows as ``encode`` gives them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary(tokenizer)
-        for batch in batches:
+        known = decoder(tokenizer)
+        for batch in _slices(batches):
             text = pa.array((known.decode(ids.as_py() or b"") for ids in batch.column("ids")), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), text], names=["doc_id", "ids", "text"])
 

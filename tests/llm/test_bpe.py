@@ -41,11 +41,11 @@ def _ids(text, library):
 
 def test_ids_and_texts_match_the_library(path, library, texts, monkeypatch):
     monkeypatch.setattr(bpe, "SLICE", 50)
-    known = bpe.Vocabulary(path)
+    encoder, decoder = bpe.Encoder(path), bpe.Decoder(path)
     for text in texts:
         ids = _ids(text, library)
-        assert known.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
-        assert known.decode(known.encode(text)) == library.decode(ids, skip_special_tokens=False) == text
+        assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+        assert decoder.decode(encoder.encode(text)) == library.decode(ids, skip_special_tokens=False) == text
 
 
 def test_any_ids_decode_as_in_the_library(path, library):
@@ -53,11 +53,11 @@ def test_any_ids_decode_as_in_the_library(path, library):
     for _ in range(300):
         ids = random.choices(range(50_257), k=20)
         raw = b"".join(i.to_bytes(4, "little") for i in ids)
-        assert bpe.vocabulary(path).decode(raw) == library.decode(ids, skip_special_tokens=False)
+        assert bpe.decoder(path).decode(raw) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_every_token_encodes_as_in_the_library(path, library):
-    model, known = library.model, bpe.vocabulary(path)
+    model, known = library.model, bpe.encoder(path)
     for token in library.get_vocab(with_added_tokens=False):
         assert known.word_ids(token) == [t.id for t in model.tokenize(token)]
 
@@ -79,4 +79,4 @@ def test_documents(spark, path, library, texts, monkeypatch):
 
 def test_other_vocabularies_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        bpe.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
