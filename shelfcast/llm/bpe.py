@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import struct
-from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +34,7 @@ LONGEST_CACHED = 64
 #: Characters of a text that are split into words at a time.
 SLICE = 1 << 20
 #: Documents in a batch of results.
-ROWS = 500
+ROWS = 2000
 
 #: White space as the words of such vocabularies know it.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -93,7 +93,7 @@ class Encoder:
         self._split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
         self._spelling = {byte: char for char, byte in _byte_values().items()}
         ids = model["vocab"]
-        self._length, self._made, self._halves = [0] * size, [-1] * size, [(0, 0)] * size
+        self._made, self._halves = [-1] * size, [(0, 0)] * size
         self._rank: dict[tuple[int, int], int] = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -102,17 +102,17 @@ class Encoder:
                 raise ValueError(f"merge {rank} of {path} is out of order")
             self._made[token], self._halves[token], self._rank[halves] = rank, halves, rank
         # Tokens that their own text is encoded as; halves come before the whole.
-        whole = [False] * size
+        # The automaton tries letters in the order they came in: frequent ones go first.
+        whole, letters = [False] * size, Counter("".join(ids))
         self._ending = ahocorasick.Automaton()
-        for token, number in sorted(ids.items(), key=lambda item: self._made[item[1]]):
-            self._length[number] = len(token)
+        for token, number in sorted(ids.items(), key=lambda item: (self._made[item[1]], -letters[item[0]])):
             left, right = self._halves[number]
             whole[number] = len(token) == 1 or self._made[number] >= 0 and whole[left] and whole[right] and (
                 self._stay_apart(left, right, self._made[number]))
             if whole[number]:
-                self._ending.add_word(token, number)
+                self._ending.add_word(token, (number, len(token)))
         self._ending.make_automaton()
-        self._apart = lru_cache(1 << 17)(self._stay_apart)
+        self._apart = lru_cache(1 << 18)(self._stay_apart)
 
         self._special = {t["content"]: struct.pack("<I", t["id"]) for t in special}
         names = sorted(map(re.escape, self._special), key=len, reverse=True)
@@ -140,16 +140,17 @@ class Encoder:
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of one word in the vocabulary's spelling."""
-        last, length, apart, done = array("i", [-1]) * len(word), self._length, self._apart, -1
-        for end, token in self._ending.iter(word):
+        last, apart, done = [(0, 0)] * len(word), self._apart, -1
+        for end, found in self._ending.iter(word):
             if end != done:
-                before = end - length[token]
-                if before < 0 or apart(last[before], token):
-                    last[end], done = token, end
+                token, length = found
+                if length > end or apart(last[end - length][0], token):
+                    last[end], done = found, end
         ids, end = [], len(word) - 1
         while end >= 0:
-            ids.append(last[end])
-            end -= length[last[end]]
+            token, length = last[end]
+            ids.append(token)
+            end -= length
         return ids[::-1]
 
     def _encode_word(self, word: str) -> bytes:
