@@ -1,16 +1,16 @@
 """Near-duplicate embeddings by small-world graphs.
 
 Vectors link at a cosine of 0.95 or more.  They are dealt to shards by a hash;
-each shard has its own graph, and every vector searches every shard.  A search
-widens its beam while all it has found links, and for all queries until an
-audit against brute force finds at least 99% of a sample's links.  Cosines are
-verified in double precision.  Linked vectors form components, whose smallest id
+each shard has its own graph, and every vector searches every shard of vectors
+as long as itself.  A search widens its beam while all it has found links, and
+for all queries until an audit against brute force finds at least 99% of a
+sample's links to other vectors; a shard where no beam does is compared in full.
+Cosines are verified in double precision.  Linked vectors form components, whose smallest id
 is kept.
 
 Equal vectors count as one while searching.  Vectors that are null, empty, zero
-or hold a null or non-finite component link with nothing, and neither do those
-of another length than most vectors have.  A row without an id links
-with nothing and isn't kept.
+or hold a null or non-finite component link with nothing.  A row without an id
+links with nothing and isn't kept.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.checkpoints import checkpointed
@@ -35,28 +35,42 @@ SHARD_ROWS = 20_000
 LEAST_SHARDS = 12
 BEAM = 16
 AUDITED = 200
+#: Links to other vectors that an audit looks for, if there are so many.
+AUDITED_LINKS = 100
 RECALL = 0.99
 QUERIES = 512
 
 
-def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+def _directions(batch: pa.RecordBatch) -> np.ndarray:
+    """Unit vectors; tiny and huge components neither vanish nor overflow."""
     lists = batch.column("embedding")
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+    vectors = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 class Shard:
-    def __init__(self, ids: np.ndarray, weight: np.ndarray, vectors: np.ndarray, least: float):
+    def __init__(self, ids: np.ndarray, weight: np.ndarray, unit: np.ndarray, least: float):
         order = np.random.default_rng(1).permutation(len(ids))
-        self.ids, self.weight, self.least = ids[order], weight[order], least
-        self.unit = vectors[order] / np.linalg.norm(vectors[order], axis=1, keepdims=True)
-        self.graph, self.beam = SmallWorld(self.unit), min(BEAM, len(ids))
-        sample = self.unit[:AUDITED]
-        truth = int((sample @ self.unit.T >= least).sum())
-        while self.beam < len(ids) and len(self.links(sample)[0]) < RECALL * truth:
-            self.beam = min(2 * self.beam, len(ids))
+        self.ids, self.weight, self.least, self.unit = ids[order], weight[order], least, unit[order]
+        self.graph, self.beam, self.in_full = SmallWorld(self.unit), min(BEAM, len(ids)), False
+        audited, true = 0, 0
+        while audited < len(ids) and true < AUDITED_LINKS:
+            a, b = self._compare(self.unit[audited:audited + AUDITED])
+            true, audited = true + int((a + audited != b).sum()), min(audited + AUDITED, len(ids))
+        while not self.in_full:
+            a, b = self.links(self.unit[:audited])
+            if (a != b).sum() >= RECALL * true:
+                break
+            self.in_full, self.beam = self.beam == len(ids), min(2 * self.beam, len(ids))
+
+    def _compare(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.nonzero(queries @ self.unit.T >= self.least)
 
     def links(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a vector of the shard that link."""
+        if self.in_full:
+            return self._compare(queries)
         rows, beam, out = np.arange(len(queries)), self.beam, []
         while len(rows):
             found, score = self.graph.search(queries[rows], beam)
@@ -69,10 +83,13 @@ class Shard:
         return (np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])) if out else (rows, rows)
 
 
-def search_shards(vectors: DataFrame, shards: int, least: float = LEAST) -> DataFrame:
+def search_shards(vectors: DataFrame, n_shards: int, least: float = LEAST) -> DataFrame:
     """Rows ``a, b, n``: ``n`` more links of vector ``a``, or a link between
     ``a`` and ``b`` (then ``n`` is null).  Of all links only so many come out
-    as keep connected what they connect."""
+    as keep connected what they connect.
+
+    ``vectors`` have ``first_shard`` and ``shards``, those of their length, of
+    ``n_shards`` in all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -90,11 +107,10 @@ def search_shards(vectors: DataFrame, shards: int, least: float = LEAST) -> Data
                     continue  # no vector in this shard
                 if shard is None:
                     shard = Shard(*(np.concatenate([f(b) for b in held]) for f in (
-                        lambda b: b.column("vec_id").to_numpy(), lambda b: b.column("weight").to_numpy(), _vectors)), least)
+                        lambda b: b.column("vec_id").to_numpy(), lambda b: b.column("weight").to_numpy(), _directions)), least)
                 for at in range(0, len(part), QUERIES):
                     block = part.slice(at, QUERIES)
-                    ids, unit = block.column("vec_id").to_numpy(), _vectors(block)
-                    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+                    ids, unit = block.column("vec_id").to_numpy(), _directions(block)
                     a, b = shard.links(unit)
                     other = shard.ids[b] != ids[a]
                     a, b = a[other], b[other]
@@ -108,15 +124,18 @@ def search_shards(vectors: DataFrame, shards: int, least: float = LEAST) -> Data
                          pa.array(np.r_[count[some], np.zeros(len(edges), np.int64)],
                                   mask=np.arange(len(some) + len(edges)) >= len(some))], names=["a", "b", "n"])
 
-    own = vectors.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"), "query": F.lit(0)})
-    asked = vectors.withColumns({"shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), "query": F.lit(1)})
-    return (own.unionByName(asked).repartition(4 * shards, "shard").sortWithinPartitions("shard", "query", "vec_id")
+    first = F.col("first_shard")
+    own = vectors.withColumns({"shard": first + F.pmod(F.xxhash64("vec_id"), F.col("shards")), "query": F.lit(0)})
+    asked = vectors.withColumns({"shard": F.explode(F.sequence(first, first + F.col("shards") - 1)), "query": F.lit(1)})
+    return (own.unionByName(asked).select("vec_id", "weight", "embedding", "shard", "query")
+            .repartition(4 * n_shards, "shard").sortWithinPartitions("shard", "query", "vec_id")
             .mapInArrow(run, "a long, b long, n long"))
 
 
 def near_duplicates(table: DataFrame, shards: int | None = None, least: float = LEAST) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``table``.
-    The number of ``shards`` follows that of the vectors unless given."""
+    The number of ``shards`` for a length follows that of its vectors unless
+    given."""
     vector = F.col("embedding").cast("array<double>")
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = (F.size(vector) > 0) & ~bad & F.exists(vector, lambda x: x != 0) & F.col("vec_id").isNotNull()
@@ -124,11 +143,15 @@ def near_duplicates(table: DataFrame, shards: int | None = None, least: float =
                         F.when(F.coalesce(usable, F.lit(False)), vector).alias("embedding"))
     alike = rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
-    usual = alike.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length, number = usual or (0, 0)
-    vectors = alike.where(F.size("embedding") == length).select(F.col("first_id").alias("vec_id"), "weight", "embedding")
-    shards = shards or max(LEAST_SHARDS, -(-number // SHARD_ROWS))
-    found = checkpointed(search_shards(vectors, shards, least))
+    # One row for each length that vectors have.
+    number = F.lit(shards) if shards else F.greatest(F.lit(LEAST_SHARDS), F.ceil(F.count("*") / SHARD_ROWS))
+    lengths = alike.groupBy(F.size("embedding").alias("length")).agg(number.cast("long").alias("shards"))
+    shorter = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, -1)
+    lengths = lengths.withColumn("first_shard", F.coalesce(F.sum("shards").over(shorter), F.lit(0)))
+    vectors = alike.join(lengths, F.size("embedding") == F.col("length")).select(
+        F.col("first_id").alias("vec_id"), "weight", "embedding", "first_shard", "shards")
+    n_shards = lengths.agg(F.sum("shards")).first()[0] or 1
+    found = checkpointed(search_shards(vectors, n_shards, least))
     group = components(found.where("n is null").select("a", "b"))
     counts = found.where("n is not null").groupBy("a").agg(F.sum("n").alias("n"))
     own = alike.join(counts, F.col("first_id") == F.col("a"), "left").join(

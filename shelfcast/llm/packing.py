@@ -31,6 +31,8 @@ END_ID = 1
 #: Documents for each packing task: few enough to hold, and so many that the
 #: last sequences of a task, which may stay half empty, don't count.
 GROUP_ROWS = 100_000
+#: Fewer where a task holds their ids too.
+GROUP_ROWS_WITH_IDS = 10_000
 CACHED_WORDS = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -164,7 +166,7 @@ def fit_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndar
     return sequence, offset
 
 
-def pack(parts: DataFrame, n_groups: int, capacity: int = CAPACITY) -> DataFrame:
+def pack(parts: DataFrame, n_groups: int, capacity: int = CAPACITY, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``parts`` with ``sequence_id`` and ``offset``.
 
     Rows are dealt to ``n_groups`` tasks by a hash, so that each has all
@@ -185,7 +187,7 @@ def pack(parts: DataFrame, n_groups: int, capacity: int = CAPACITY) -> DataFrame
         for batch in batches:
             if batch.num_rows:
                 held.append(batch)
-            if sum(b.num_rows for b in held) >= 2 * GROUP_ROWS:
+            if sum(b.num_rows for b in held) >= 2 * group_rows:
                 yield packed()
                 held = []
         if held:
@@ -198,7 +200,8 @@ def pack(parts: DataFrame, n_groups: int, capacity: int = CAPACITY) -> DataFrame
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
                    with_ids: bool = False) -> DataFrame:
     """Tokenize and pack all of ``docs``."""
-    return pack(pieces(docs, tokenizer, capacity, end_id, with_ids), 1 + docs.count() // GROUP_ROWS, capacity)
+    group_rows = GROUP_ROWS_WITH_IDS if with_ids else GROUP_ROWS
+    return pack(pieces(docs, tokenizer, capacity, end_id, with_ids), 1 + docs.count() // group_rows, capacity, group_rows)
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:

@@ -90,14 +90,16 @@ def _rows_of_chunk(body: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.
             np.append(lane, np.ones(len(again), np.int64)).astype(np.int32))
 
 
-def repeated_scouts(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def repeated_scouts(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
+                    chunk: int = CHUNK_BYTES) -> DataFrame:
     """``body, scouts``: for each text its scouts that another text has too, or
-    that it holds twice.  ``find`` gives the text index and hash of each."""
+    that it holds twice.  ``find`` gives the text index and hash of each, for
+    about ``chunk`` bytes of texts at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             body = batch.column("body").to_numpy()
-            for lo, hi, texts in texts_of(batch.column("text"), CHUNK_BYTES):
+            for lo, hi, texts in texts_of(batch.column("text"), chunk):
                 text, value = find(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) for c in _rows_of_chunk(body[lo:hi][text], value)], names=["scout", "body", "lane"])
@@ -108,7 +110,7 @@ def repeated_scouts(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, n
             .where("repeats").groupBy("body").agg(F.collect_set("scout").alias("scouts")))
 
 
-def common_scouts(docs: DataFrame, find: Callable[[Texts], np.ndarray], most: int) -> np.ndarray:
+def common_scouts(docs: DataFrame, find: Callable[[Texts], np.ndarray], most: int, chunk: int = CHUNK_BYTES) -> np.ndarray:
     """Scouts that come about ``most`` times or more, as ``find`` gives them.
 
     A share of the texts is enough to tell: how work is dealt depends on this, but
@@ -116,7 +118,7 @@ def common_scouts(docs: DataFrame, find: Callable[[Texts], np.ndarray], most: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, texts in texts_of(batch.column("text"), CHUNK_BYTES):
+            for _, _, texts in texts_of(batch.column("text"), chunk):
                 value, times = np.unique(find(texts), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(times)], names=["scout", "times"])
 
@@ -125,14 +127,14 @@ def common_scouts(docs: DataFrame, find: Callable[[Texts], np.ndarray], most: in
     return np.array([r.scout for r in found.select("scout").collect()], np.int64).view(np.uint64)
 
 
-def suspects(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def suspects(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, np.ndarray]], chunk: int = CHUNK_BYTES) -> DataFrame:
     """First documents of each text that has repeated scouts, with these.
 
     All columns of ``docs`` come along, and no rank is less than the first:
     so this join and a caller's own with ``first_copies`` share one shuffle of
     the texts."""
     return (docs.join(first_copies(docs), "body").where(F.col("rank") <= F.col("first_rank"))
-            .join(repeated_scouts(docs, find), "body").select(*docs.columns, "scouts"))
+            .join(repeated_scouts(docs, find, chunk), "body").select(*docs.columns, "scouts"))
 
 
 def in_lists(value: np.ndarray, lists: pa.Array) -> np.ndarray:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.repeats import CHUNK_BYTES, common_scouts, documents_of, first_copies, in_lists, keyed, scouts, suspects
+from shelfcast.llm.repeats import common_scouts, documents_of, first_copies, in_lists, keyed, scouts, suspects
 from shelfcast.llm.suffix_sort import equal_suffixes
 from shelfcast.llm.text_arrays import PrefixHash, Texts, byte_hash, covered, mix, texts_of
 from shelfcast.sources.tables import read_table
@@ -32,6 +32,8 @@ SIZE = 100
 GRAM = 32
 #: Stretches around one scout that a task may hold: about 5 KB each in the sort.
 MOST = 10_000
+#: Bytes of texts whose suffixes a task hashes at a time.
+CHUNK_BYTES = 1 << 20
 #: Stretches in one batch, so that their bytes don't add up.
 ROWS = 1 << 16
 
@@ -162,13 +164,13 @@ def stretches(docs: DataFrame, size: int = SIZE, most: int = MOST) -> DataFrame:
         key = mix(items.of(start[first], end) + value[first]) + (scout - start)[first].astype(np.uint64)
         return value[first][np.unique(key, return_index=True)[1]]
 
-    common = common_scouts(docs, different, most)
+    common = common_scouts(docs, different, most, CHUNK_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(documents_of, batches):
             yield from _stretches(batch, size, common)
 
-    return suspects(docs, find).mapInArrow(cut, _STRETCHES)
+    return suspects(docs, find, CHUNK_BYTES).mapInArrow(cut, _STRETCHES)
 
 
 def repeated_spans(docs: DataFrame, size: int = SIZE, most: int = MOST) -> DataFrame:

@@ -239,3 +239,28 @@ def test_held_out_accuracy(spark, module, label, least):
     found = module.score(docs, module.train(docs, labels)).join(labels, "doc_id").where("held_out").collect()
     assert all(0 <= r.score <= 1 for r in found)
     assert sum(r.predicted == r[label] for r in found) >= least * len(found)
+
+
+def test_toxicity_scores_ignore_the_texts_around():
+    """Against a plain convolution, alone and in a batch."""
+    import numpy as np
+
+    from shelfcast.llm.text_arrays import Texts
+
+    random.seed(7)
+    vocabulary = ["".join(random.choices("abcdefgh", k=5)) for _ in range(60)]
+    texts = [" ".join(random.choices(vocabulary, k=random.choice([0, 1, 2, 3, 40]))) for _ in range(200)]
+    as_texts = lambda some: Texts(np.frombuffer("".join(some).encode(), np.uint8), np.cumsum([0] + [len(t) for t in some]))
+    hashed = [toxicity.word_ids(as_texts([t]))[0] for t in texts]
+    label = np.array([float(vocabulary[0] in t or vocabulary[1] in t) for t in texts])
+    model = toxicity.fit([*hashed, np.tile(hashed[-1], (2000, 1))[:50_000]], np.append(label, 0), ["en"] * 201, epochs=2)
+
+    def plain(ids):
+        words = [sum(model.embedding[model.place[i]] for i in row) for row in ids] + [np.zeros(toxicity.EMBEDDING)] * 3
+        best = [np.max([sum(words[at + j] @ model.filters[w][j] for j in range(w)) for at in range(len(ids) + 1)], 0)
+                for w in toxicity.WIDTHS]
+        return np.maximum(np.concatenate(best) + model.filter_bias, 0) @ model.output + model.bias
+
+    together = model.raw(*toxicity.word_ids(as_texts([t + "." for t in texts])))
+    alone = [model.raw(ids, np.array([0, len(ids)]))[0] for ids in hashed]
+    assert np.allclose(together, alone, atol=1e-4) and np.allclose(alone, [plain(ids) for ids in hashed], atol=1e-4)
