@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm import mixing, ngram_join, packing, quality_rules, suffix_dedup
+from shelfcast.llm.checkpoints import checkpointed
 from shelfcast.sources.tables import read_table
 
 
@@ -35,8 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 4096."""
-    return packing.pack_documents(docs, packing.tokenizer_path())
+    """Pack the tokens of all documents into sequences of 4096.  Each row holds
+    its token ids, as the texts are no longer those of the input."""
+    return packing.pack_documents(docs, packing.tokenizer_path(), with_ids=True)
 
 
 STAGES = [
@@ -49,8 +51,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``."""
+    """All stages over the documents of ``folder``.  What each one keeps is
+    written once, so no later stage computes it again."""
     docs = read_table(spark, folder, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, folder)
-    return docs
+    for _, stage in STAGES[:-1]:
+        docs = checkpointed(stage(spark, docs, folder))
+    return STAGES[-1][1](spark, docs, folder)
