@@ -2,6 +2,7 @@
 
     spark-submit shelfcast/__main__.py etl   --input <tables folder> --lake <shared folder>
     spark-submit shelfcast/__main__.py train --input <tables folder> --lake <shared folder>
+    spark-submit shelfcast/__main__.py promote --version <number> --input <tables folder> --lake <shared folder>
     spark-submit shelfcast/__main__.py score --input <tables folder> --lake <shared folder>
     spark-submit shelfcast/__main__.py daily --input <tables folder> --lake <shared folder>
 
@@ -16,7 +17,9 @@ from __future__ import annotations
 import argparse
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import features
 from shelfcast.plans import etl, modeling
@@ -35,7 +38,7 @@ def _etl(spark, args, lake):
 
 
 def _train(spark, args, lake):
-    gold = spark.read.parquet(lake.gold)
+    gold = lk.read_layer(spark, lake.gold)
     r = modeling.train_and_register(spark, gold, lake, prior_runs=tables.model_runs(spark, args.input),
                                     prior_versions=tables.model_versions(spark, args.input))
     log.info("run %s version %d rmse %.3f mae %.3f", r["run_id"], r["version"], r["rmse"], r["mae"])
@@ -43,21 +46,16 @@ def _train(spark, args, lake):
 
 
 def _score(spark, args, lake, model=None):
-    gold = spark.read.parquet(lake.gold)
+    gold = lk.read_layer(spark, lake.gold)
     if model is None:
-        from pyspark.ml import PipelineModel
-        from pyspark.sql import functions as F
-
         if args.model_path:
             model = PipelineModel.load(args.model_path)
         else:
-            model = modeling.loadable_serving_model(
-                tables.model_versions(spark, args.input), tables.model_runs(spark, args.input),
-                args.model_name, args.stage, None)
-        if model is None and lk.exists(spark, lake.registry):
-            newest = (spark.read.parquet(lake.registry).where(F.col("name") == args.model_name)
-                      .orderBy(F.col("version").desc()).first())
-            model = newest and PipelineModel.load(newest["source"])
+            versions = modeling.all_versions(spark, lake, tables.model_versions(spark, args.input))
+            model = modeling.loadable_serving_model(versions, tables.model_runs(spark, args.input), args.model_name, args.stage)
+            if model is None and (newest := versions.where((F.col("name") == args.model_name) & F.col("source").startswith(lake.models))
+                                  .orderBy(F.desc("version")).first()):
+                model = PipelineModel.load(newest["source"])
         if model is None:
             raise LookupError("no loadable model: train first or pass --model-path")
     written = modeling.write_forecast(spark, modeling.score_snapshot(model, features.latest_snapshot(gold)), lake)
@@ -66,12 +64,13 @@ def _score(spark, args, lake, model=None):
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="shelfcast")
-    ap.add_argument("command", choices=["etl", "train", "score", "daily"])
+    ap.add_argument("command", choices=["etl", "train", "promote", "score", "daily"])
     ap.add_argument("--input", required=True, help="folder with the landed tables")
     ap.add_argument("--lake", required=True, help="shared folder holding bronze, silver, gold, models, forecasts")
     ap.add_argument("--model-name", default="demand_gbt")
     ap.add_argument("--stage", default="Production")
     ap.add_argument("--model-path", default=None)
+    ap.add_argument("--version", type=int, help="model version that promote gives the stage")
     args = ap.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"shelfcast-{args.command}").getOrCreate()
@@ -82,6 +81,8 @@ def main(argv=None) -> None:
         _etl(spark, args, lake)
     elif args.command == "train":
         _train(spark, args, lake)
+    elif args.command == "promote":
+        modeling.set_stage(spark, lake, args.model_name, args.version, args.stage, tables.model_versions(spark, args.input))
     elif args.command == "score":
         _score(spark, args, lake)
     else:

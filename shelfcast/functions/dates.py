@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.settings import DATE_FORMATS, SILVER_DATE_FORMAT
 
-# Text shape each supported pattern must have before it is parsed; the parser
-# alone would accept e.g. a five-digit year or a one-digit day for "dd".
-_SHAPES = {
-    "dd-MM-yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
-    "d-M-yyyy": r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-}
+
+
+def date_shape(fmt: str) -> str:
+    """Regular expression of the texts that a date pattern may parse; the parser
+    alone would accept e.g. a five-digit year or a one-digit day for "dd"."""
+    def shape(part: re.Match) -> str:
+        field, quoted = part[0], part[2]
+        if quoted is not None:
+            return re.escape(quoted or "'")
+        if not field[0].isalpha():
+            return re.escape(field)
+        if len(field) > 2 and field[0] in "MLE":
+            return r"[^0-9]+"
+        return "[0-9]{1,2}" if len(field) == 1 else f"[0-9]{{{len(field)}}}"
+
+    return "^" + re.sub(r"([A-Za-z])\1*|'([^']*)'|[^A-Za-z]", shape, fmt) + "$"
 
 
 def parse_date(text: Column, fmt: str = SILVER_DATE_FORMAT) -> Column:
     """Parse ``text`` strictly with one pattern; anything else, or a day that
     does not exist on the calendar, gives null (never an error)."""
-    return F.when(text.rlike(_SHAPES[fmt]), F.try_to_date(text, fmt))
+    return F.when(text.rlike(date_shape(fmt)), F.try_to_date(text, fmt))
 
 
 def strip_blanks(text: Column) -> Column:

@@ -121,3 +121,11 @@ def resolve_serving_model(versions: DataFrame, runs: DataFrame, name: str = MODE
            .agg(F.max("version")).first()[0])
     return spark.createDataFrame(
         [(name, ver, run["run_id"], f"runs:/{run['run_id']}/model", "run")], RESOLVED_SCHEMA)
+
+
+def with_stages(versions: DataFrame) -> DataFrame:
+    """Each model version with the stage that it was given last.  A change of
+    stage is a further row of the version; the newest row counts."""
+    rest = [c for c in versions.columns if c not in ("name", "version")]
+    return versions.groupBy("name", "version").agg(F.max_by(F.struct(*rest), "created_at").alias("_last")).select(
+        "name", "version", "_last.*").select(*versions.columns)

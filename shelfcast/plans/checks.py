@@ -20,7 +20,7 @@ def validate_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     lake = lk.new_lake(spark)
     result = quality.validate_landing_files(tables.landing(spark, folder), tables.manifest(spark, folder))
     lk.overwrite(result, lake.file_checks)
-    return spark.read.parquet(lake.file_checks)
+    return lk.read_layer(spark, lake.file_checks)
 
 
 def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +28,7 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     lake = lk.new_lake(spark)
     rejected = quality.quarantine_rejected_rows(tables.landing(spark, folder), tables.manifest(spark, folder))
     lk.overwrite(rejected, lake.quarantined_rows)
-    return spark.read.parquet(lake.quarantined_rows)
+    return lk.read_layer(spark, lake.quarantined_rows)
 
 
 def duplicate_week_keys(spark: SparkSession, folder: str) -> DataFrame:

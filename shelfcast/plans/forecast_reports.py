@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, forecasts, registry
+from shelfcast.operators import cleaning, forecasts, ingest, registry
 from shelfcast.operators.features import build_gold
 from shelfcast.plans.layers import silver_of, store_weeks_of
 from shelfcast.settings import MODEL_NAME
@@ -54,31 +54,39 @@ def forecast_missing_stores(spark: SparkSession, folder: str) -> DataFrame:
                                              silver_of(spark, folder))
 
 
-def layer_status(spark: SparkSession, folder: str) -> DataFrame:
+def layer_versions_status(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and date span of each layer, computed from the tables: bronze is
     the landed rows of committed loads, silver and gold are rebuilt from it,
-    forecasts are the current rows of every date."""
+    forecasts are the current rows of every date.
+
+    The bronze row also counts the committed file versions, and those of them
+    that have no rows."""
     landing = tables.landing(spark, folder)
-    manifest = tables.manifest(spark, folder)
-    committed = (tables.load_history(spark, folder).where(F.col("status") == "committed")
-                 .select(F.col("file_path").alias("source_file"), F.col("file_mtime").alias("source_mtime"))
-                 .distinct())
+    committed = ingest.committed_versions(tables.load_history(spark, folder))
     bronze = landing.join(committed, cleaning.VERSION_KEYS, "left_semi")
-    silver = cleaning.build_silver(bronze, manifest)
-    gold = build_gold(silver)
+    silver = cleaning.build_silver(bronze, tables.manifest(spark, folder), versions=committed)
     current = forecasts.current_forecast_rows(_history(spark, folder))
     version = registry.greatest_version(tables.model_versions(spark, folder), MODEL_NAME)
+    n_rows, nothing = F.count(F.lit(1)).alias("n_rows"), F.lit(None).cast("long")
+
+    def span(df: DataFrame, name: str, date: str) -> DataFrame:
+        return df.agg(F.lit(name).alias("layer"), n_rows, F.min(date).alias("min_date"), F.max(date).alias("max_date"),
+                      nothing.alias("committed_versions"), nothing.alias("empty_versions"))
+
+    per_version = committed.join(bronze.groupBy(*cleaning.VERSION_KEYS).agg(n_rows), cleaning.VERSION_KEYS, "left")
+    day = F.lit(None).cast("date")
+    bronze_row = per_version.agg(
+        F.lit("bronze").alias("layer"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), day.alias("min_date"),
+        day.alias("max_date"), F.count("*").alias("committed_versions"), F.count_if(F.col("n_rows").isNull()).alias("empty_versions"))
+    layers = (bronze_row.unionByName(span(silver, "silver", "date")).unionByName(span(build_gold(silver), "gold", "date"))
+              .unionByName(span(current, "forecast", "forecast_date")))
+    return layers.select("layer", "n_rows", "min_date", "max_date", version.select("version").scalar().alias("model_version"),
+                         "committed_versions", "empty_versions")
 
-    def span(df, name, date_col):
-        return df.agg(F.lit(name).alias("layer"), F.count(F.lit(1)).alias("n_rows"),
-                      F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date"))
 
-    bronze_row = bronze.agg(F.lit("bronze").alias("layer"), F.count(F.lit(1)).alias("n_rows"),
-                            F.lit(None).cast("date").alias("min_date"), F.lit(None).cast("date").alias("max_date"))
-    layers = (bronze_row.unionByName(span(silver, "silver", "date")).unionByName(span(gold, "gold", "date"))
-              .unionByName(span(current, "forecast", "forecast_date")))
-    return layers.select("layer", "n_rows", "min_date", "max_date",
-                         version.select("version").scalar().alias("model_version"))
+def layer_status(spark: SparkSession, folder: str) -> DataFrame:
+    """``layer_versions_status`` without the counts of file versions."""
+    return layer_versions_status(spark, folder).drop("committed_versions", "empty_versions")
 
 
 def forecast_accuracy_by_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,8 @@ LAYER_STATUS_SQL = """
 WITH committed AS (SELECT DISTINCT file_path, file_mtime FROM load_history WHERE status = 'committed'),
 bronze AS (SELECT l.* FROM sales_landing l
            WHERE EXISTS (SELECT 1 FROM committed c WHERE c.file_path = l.source_file AND c.file_mtime = l.source_mtime)),
-""" + SILVER_CTE[len("WITH"):].replace("FROM sales_landing", "FROM bronze") + """,
+""" + SILVER_CTE[len("WITH"):].replace("FROM sales_landing", "FROM bronze").replace(
+    "SELECT file_path, modified_at FROM landing_files", "SELECT file_path, file_mtime FROM committed") + """,
 """ + CURRENT_FORECAST_CTE + """,
 v AS (SELECT CAST(max(version) AS INTEGER) AS model_version FROM model_versions WHERE name = 'demand_gbt'),
 layers AS (
@@ -66,6 +67,14 @@ layers AS (
   UNION ALL SELECT 'forecast', count(*), min(forecast_date), max(forecast_date) FROM current_fc)
 SELECT layer, n_rows, min_date, max_date, model_version FROM layers, v"""
 
+LAYER_VERSIONS_STATUS_SQL = "WITH status AS (" + LAYER_STATUS_SQL + """),
+versions AS (SELECT DISTINCT file_path, file_mtime FROM load_history WHERE status = 'committed')
+SELECT status.*, CASE WHEN layer = 'bronze' THEN (SELECT count(*) FROM versions) END AS committed_versions,
+       CASE WHEN layer = 'bronze' THEN (
+         SELECT count(*) FROM versions v WHERE NOT EXISTS (
+           SELECT 1 FROM sales_landing l WHERE l.source_file = v.file_path AND l.source_mtime = v.file_mtime)) END AS empty_versions
+FROM status"""
+
 FORECAST_ACCURACY_BY_STORE_SQL = "WITH v AS (" + FORECAST_VS_ACTUAL_SQL + """)
 SELECT store_id, count(*) AS n_dates, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, avg(error) AS bias,
        avg(abs_pct_error) AS mape

@@ -33,7 +33,7 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
     it as written."""
     lake = lk.new_lake(spark)
     lk.overwrite(cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder)), lake.silver)
-    return spark.read.parquet(lake.silver)
+    return lk.read_layer(spark, lake.silver)
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     as written."""
     lake = lk.new_lake(spark)
     lk.overwrite(features.build_gold(silver_of(spark, folder)), lake.gold)
-    return spark.read.parquet(lake.gold)
+    return lk.read_layer(spark, lake.gold)
 
 
 def latest_week_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,9 @@ ACCEPTED_HEADERS_SQL = (
 # canonical names, strictly parsed date (null when not dd-MM-yyyy).
 CURRENT_ROWS_CTE = f"""
 newest AS (
-  SELECT source_file, max(source_mtime) AS source_mtime FROM sales_landing GROUP BY source_file
+  SELECT source_file, max(source_mtime) AS source_mtime
+  FROM (SELECT source_file, source_mtime FROM sales_landing UNION ALL SELECT file_path, modified_at FROM landing_files)
+  GROUP BY source_file
 ), ok_versions AS (
   SELECT DISTINCT n.source_file, n.source_mtime
   FROM newest n JOIN landing_files m ON m.file_path = n.source_file AND m.modified_at = n.source_mtime

@@ -1,7 +1,8 @@
 """Training, scoring and the daily run: gold -> model -> forecasts.
 
 Training fits one model for all series, scores held-out rows with the model
-as saved, appends a run record and registers a new model version (no stage).
+as saved, appends a run record and registers a new model version, which has no
+stage until it is given one.
 Scoring predicts a snapshot of gold, sums predictions per store and date and
 replaces only that date's forecast partition.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import features as feat
 from shelfcast.operators import model as mdl
 from shelfcast.operators import registry
+from shelfcast.operators.drift import feature_drift
 from shelfcast.plans.etl import run_etl
 from shelfcast.plans.layers import causal_gold_of, gold_of, silver_of, store_weeks_of
 from shelfcast.settings import (
@@ -51,9 +53,23 @@ def _all_runs(spark, lake, prior_runs):
     return own if prior_runs is None else own.unionByName(prior_runs.select(*own.columns))
 
 
-def _all_versions(spark, lake, prior_versions):
-    own = lk.read_or_empty(spark, lake.registry, VERSIONS_SCHEMA)
-    return own if prior_versions is None else own.unionByName(prior_versions.select(*own.columns))
+def all_versions(spark: SparkSession, lake: lk.Lake, prior_versions: DataFrame | None = None) -> DataFrame:
+    """Registered model versions with their stages: those of the lake, and
+    those registered before it existed."""
+    own = registry.with_stages(lk.read_or_empty(spark, lake.registry, VERSIONS_SCHEMA))
+    if prior_versions is None:
+        return own
+    return own.unionByName(prior_versions.select(*own.columns).join(own, ["name", "version"], "left_anti").select(*own.columns))
+
+
+def set_stage(spark: SparkSession, lake: lk.Lake, name: str, version: int, stage: str | None,
+              prior_versions: DataFrame | None = None) -> None:
+    """Give a registered version a stage, or take it away with ``None``."""
+    row = all_versions(spark, lake, prior_versions).where((F.col("name") == name) & (F.col("version") == version)).first()
+    if row is None:
+        raise LookupError(f"No version {version} of {name!r} is registered")
+    lk.append(spark.createDataFrame([(name, version, stage, row["run_id"], row["source"], _now())], VERSIONS_SCHEMA),
+              lake.registry)
 
 
 def _new_run_id(runs: DataFrame) -> str:
@@ -78,6 +94,23 @@ def time_cutoff(df: DataFrame, test_share: float = 0.2):
     return dates.orderBy(F.col("date").desc()).limit(k).agg(F.min("date")).first()[0]
 
 
+def fit_and_log(spark: SparkSession, lake: lk.Lake, train: DataFrame, test: DataFrame, params: dict, features: list[str],
+                run_name: str, prior_runs: DataFrame | None = None) -> dict:
+    """Fit and save a model, score ``test`` with it as saved, and log the run.
+    A failing fit is logged as a FAILED run and re-raised."""
+    run_id, started = _new_run_id(_all_runs(spark, lake, prior_runs)), _now()
+    path = f"{lake.models}/{run_id}"
+    try:
+        mdl.fit_gbt(train, features, params).write().overwrite().save(path)
+    except Exception:
+        _log_run(spark, lake, run_id, run_name, FAILED, started, params, features)
+        raise
+    saved = PipelineModel.load(path)
+    m = mdl.error_metrics(mdl.predict(saved, test)).first()
+    _log_run(spark, lake, run_id, run_name, FINISHED, started, params, features, m["rmse"], m["mae"])
+    return {"run_id": run_id, "path": path, "model": saved, "rmse": m["rmse"], "mae": m["mae"]}
+
+
 def train_and_register(spark: SparkSession, gold: DataFrame, lake: lk.Lake, *, name: str = MODEL_NAME,
                        prior_runs: DataFrame | None = None, prior_versions: DataFrame | None = None,
                        params: dict | None = None, split: str = "hash", keys=SERIES_KEYS,
@@ -100,46 +133,40 @@ def train_and_register(spark: SparkSession, gold: DataFrame, lake: lk.Lake, *, n
 
     if cutoff is not None:
         run_name = f"{run_name}-before-{cutoff}"
-    runs = _all_runs(spark, lake, prior_runs)
-    run_id = _new_run_id(runs)
-    started = _now()
-    try:
-        model = mdl.fit_gbt(train, features, params)
-        path = f"{lake.models}/{run_id}"
-        model.write().overwrite().save(path)
-    except Exception:
-        _log_run(spark, lake, run_id, run_name, FAILED, started, params, features)
-        raise
-    saved = PipelineModel.load(path)
-    m = mdl.error_metrics(mdl.predict(saved, test)).first()
+    fitted = fit_and_log(spark, lake, train, test, params, features, run_name, prior_runs)
     counts = flagged.agg(F.count(F.when(F.col("is_train"), 1)).alias("tr"),
                          F.count(F.when(~F.col("is_train"), 1)).alias("te")).first()
-    out = {"run_id": run_id, "model_name": name, "train_rows": counts["tr"], "test_rows": counts["te"],
-           "rmse": m["rmse"], "mae": m["mae"], "path": path, "cutoff_date": cutoff, "model": saved}
+    out = {**fitted, "model_name": name, "train_rows": counts["tr"], "test_rows": counts["te"], "cutoff_date": cutoff}
     if baseline:
         mean_label = train.agg(F.avg("sales")).first()[0]
         b = mdl.constant_metrics(test, mean_label).first()
         out.update(baseline_rmse=b["rmse"], baseline_mae=b["mae"])
-    _log_run(spark, lake, run_id, run_name, FINISHED, started, params, features, m["rmse"], m["mae"])
-    versions = _all_versions(spark, lake, prior_versions)
+    versions = all_versions(spark, lake, prior_versions)
     latest = registry.greatest_version(versions, name).first()[0]
     out["version"] = (latest or 0) + 1
-    lk.append(spark.createDataFrame([(name, out["version"], None, run_id, path, _now())], VERSIONS_SCHEMA),
+    lk.append(spark.createDataFrame([(name, out["version"], None, out["run_id"], out["path"], _now())], VERSIONS_SCHEMA),
               lake.registry)
     return out
 
 
 def loadable_serving_model(versions: DataFrame, runs: DataFrame, name: str = MODEL_NAME,
-                           stage: str = MODEL_STAGE, path: str | None = None):
-    """The model ``resolve_serving_model`` picks, if it can be loaded.  An
-    explicit ``path`` must load: a bad one raises instead of falling back."""
+                           stage: str = MODEL_STAGE, path: str | None = None, lake: lk.Lake | None = None):
+    """The model ``resolve_serving_model`` picks, or none if there is none or
+    its files aren't here.  An explicit ``path`` must load, and so must files that
+    are here: a damaged model raises instead of being replaced silently."""
     if path is not None:
         return PipelineModel.load(path)
+    spark = versions.sparkSession
     try:
-        source = registry.resolve_serving_model(versions, runs, name, stage, path).first()["source"]
-        return PipelineModel.load(source)
-    except Exception:
+        chosen = registry.resolve_serving_model(versions, runs, name, stage).first()
+    except LookupError as error:
+        log.warning("%s", error)
         return None
+    source = f"{lake.models}/{chosen['run_id']}" if lake and chosen["resolved_by"] == "run" else chosen["source"]
+    if source.startswith("runs:") or not lk.exists(spark, source):
+        log.warning("the files of version %s of %s aren't at %s", chosen["version"], name, source)
+        return None
+    return PipelineModel.load(source)
 
 
 def score_snapshot(model: PipelineModel, snapshot: DataFrame) -> DataFrame:
@@ -165,14 +192,15 @@ def write_forecast(spark: SparkSession, forecast: DataFrame, lake: lk.Lake) -> D
     return back.join(written_dates, "date", "left_semi").select("date", "store_id", "forecast_sales")
 
 
-def _gold_table(spark, folder):
-    """Gold of the folder's landed tables, as a written table."""
-    return gold_of(spark, folder)
+def _written(spark: SparkSession, gold: DataFrame, lake: lk.Lake) -> DataFrame:
+    """``gold`` as a table: fitting, evaluation and scoring read it many times."""
+    lk.overwrite(gold, lake.gold)
+    return lk.read_layer(spark, lake.gold)
 
 
-def _train_from_folder(spark, folder, lake, gold):
+def _train_from_folder(spark, folder, lake, gold, params=None):
     return train_and_register(spark, gold, lake, prior_runs=tables.model_runs(spark, folder),
-                              prior_versions=tables.model_versions(spark, folder))
+                              prior_versions=tables.model_versions(spark, folder), params=params)
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,23 +210,23 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
 def train_gbt_model(spark: SparkSession, folder: str) -> DataFrame:
     """The training job over gold rebuilt from the landed tables in ``folder``."""
     lake = lk.new_lake(spark)
-    r = _train_from_folder(spark, folder, lake, _gold_table(spark, folder))
+    r = _train_from_folder(spark, folder, lake, _written(spark, gold_of(spark, folder), lake))
     return spark.createDataFrame(
         [(r["run_id"], r["model_name"], r["version"], r["train_rows"], r["test_rows"], r["rmse"], r["mae"])],
         "run_id string, model_name string, version int, train_rows bigint, test_rows bigint, rmse double, mae double")
 
 
-def _serving_model(spark, folder, lake, gold):
+def _serving_model(spark, folder, lake, gold, params=None):
     model = loadable_serving_model(tables.model_versions(spark, folder), tables.model_runs(spark, folder))
-    return model if model is not None else _train_from_folder(spark, folder, lake, gold)["model"]
+    return model if model is not None else _train_from_folder(spark, folder, lake, gold, params)["model"]
 
 
 def score_latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Score every series on the table-wide latest gold week and write the
     store totals into that date's forecast partition."""
     lake = lk.new_lake(spark)
-    gold = _gold_table(spark, folder)
-    if gold.limit(1).count() == 0:
+    gold = _written(spark, gold_of(spark, folder), lake)
+    if gold.isEmpty():
         return spark.createDataFrame([], FORECAST_SCHEMA)
     model = _serving_model(spark, folder, lake, gold)
     return write_forecast(spark, score_snapshot(model, feat.latest_snapshot(gold)), lake)
@@ -207,8 +235,8 @@ def score_latest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def score_per_series_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Score every series on its own latest week; one row per store and date."""
     lake = lk.new_lake(spark)
-    gold = _gold_table(spark, folder)
-    if gold.limit(1).count() == 0:
+    gold = _written(spark, gold_of(spark, folder), lake)
+    if gold.isEmpty():
         return spark.createDataFrame([], FORECAST_SCHEMA)
     model = _serving_model(spark, folder, lake, gold)
     return score_snapshot(model, feat.latest_snapshot(gold, per_key=SERIES_KEYS))
@@ -225,15 +253,10 @@ def daily_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
     return write_forecast(spark, score_snapshot(trained["model"], feat.latest_snapshot(gold)), lake)
 
 
-def _causal_gold_table(spark, folder):
-    """Causal gold of the folder's landed tables, as a written table."""
-    return causal_gold_of(spark, folder)
-
-
 def causal_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Honest evaluation: causal features, time split, mean baseline."""
     lake = lk.new_lake(spark)
-    gold = _causal_gold_table(spark, folder)
+    gold = _written(spark, causal_gold_of(spark, folder), lake)
     r = train_and_register(spark, gold, lake, name=f"{MODEL_NAME}_causal", split="time", baseline=True,
                            run_name="gbt-causal-time-split", prior_runs=tables.model_runs(spark, folder))
     log.info("causal run %s: test weeks from %s, rmse %.3f vs mean baseline %.3f",
@@ -248,8 +271,7 @@ def store_level_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Store-grain model: train on store gold features, forecast every store
     on the latest week, and write that forecast partition."""
     lake = lk.new_lake(spark)
-    lk.overwrite(feat.build_gold(store_weeks_of(spark, folder), keys=("store_id",)), lake.gold)
-    gold = spark.read.parquet(lake.gold)
+    gold = _written(spark, feat.build_gold(store_weeks_of(spark, folder), keys=("store_id",)), lake)
     r = train_and_register(spark, gold, lake, name=f"{MODEL_NAME}_store", keys=("store_id",),
                            run_name="gbt-store-level", prior_runs=tables.model_runs(spark, folder))
     snapshot = feat.latest_snapshot(gold)
@@ -309,8 +331,107 @@ def recursive_forecast(spark: SparkSession, silver: DataFrame, calendar: DataFra
 
 def recursive_horizon_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
     lake = lk.new_lake(spark)
-    gold = _causal_gold_table(spark, folder)
+    gold = _written(spark, causal_gold_of(spark, folder), lake)
     r = train_and_register(spark, gold, lake, name=f"{MODEL_NAME}_causal", split="time",
                            run_name="gbt-causal-time-split", prior_runs=tables.model_runs(spark, folder))
     return recursive_forecast(spark, silver_of(spark, folder), tables.holiday_weeks(spark, folder), r["model"],
                               horizon_days)
+
+
+def score_staged(spark: SparkSession, gold: DataFrame, lake: lk.Lake, prior_versions: DataFrame | None = None,
+                 prior_runs: DataFrame | None = None, name: str = MODEL_NAME, stage: str = MODEL_STAGE) -> DataFrame:
+    """Score the latest week of ``gold`` with the saved model that has the
+    ``stage``, and write that date's forecast; nothing is fitted."""
+    versions = all_versions(spark, lake, prior_versions)
+    chosen = registry.resolve_serving_model(versions, _all_runs(spark, lake, prior_runs), name, stage).first()
+    model = PipelineModel.load(chosen["source"])
+    return write_forecast(spark, score_snapshot(model, feat.latest_snapshot(gold)), lake).withColumn(
+        "model_version", F.lit(chosen["version"]).cast("int"))
+
+
+def train_promote_score(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+    """Train a model, give its version the serving stage, and score the latest
+    week with the model found by name and stage.  If training fails, neither a
+    stage nor a forecast changes."""
+    lake = lk.new_lake(spark)
+    gold = _written(spark, gold_of(spark, folder), lake)
+    if gold.isEmpty():
+        return spark.createDataFrame([], FORECAST_SCHEMA + ", model_version int")
+    versions = tables.model_versions(spark, folder)
+    trained = _train_from_folder(spark, folder, lake, gold, params)
+    set_stage(spark, lake, MODEL_NAME, trained["version"], MODEL_STAGE, versions)
+    return score_staged(spark, gold, lake, versions, tables.model_runs(spark, folder))
+
+
+def backfill_forecasts(spark: SparkSession, gold: DataFrame, model: PipelineModel, lake: lk.Lake, forecast: DataFrame) -> DataFrame:
+    """Forecast all dates of ``gold`` without a row in ``forecast`` (column
+    ``date``) in one pass.  Partitions of other dates stay as they are."""
+    missing = gold.join(forecast.select("date").distinct(), "date", "left_anti")
+    return write_forecast(spark, score_snapshot(model, missing), lake)
+
+
+def backfill_missing_forecasts(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+    """Catch up after missed scoring runs: forecasts for every week of sales that
+    has none, written and returned."""
+    lake = lk.new_lake(spark)
+    gold = _written(spark, gold_of(spark, folder), lake)
+    if gold.isEmpty():
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    model = _serving_model(spark, folder, lake, gold, params)
+    known = tables.forecast_history(spark, folder).select(F.col("forecast_date").alias("date"))
+    return backfill_forecasts(spark, gold, model, lake, known)
+
+
+def forecast_folder_reader(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+    """The latest forecast as its folder has it, after the week before was
+    scored again later: the greatest date counts, not the last write."""
+    lake = lk.new_lake(spark)
+    gold = _written(spark, gold_of(spark, folder), lake)
+    if not gold.isEmpty():
+        model = _serving_model(spark, folder, lake, gold, params)
+        latest = gold.agg(F.max("date")).first()[0]
+        for weeks in (gold, gold.where(F.col("date") < F.lit(latest))):
+            write_forecast(spark, score_snapshot(model, feat.latest_snapshot(weeks)), lake)
+    return lk.read_latest_forecast_folder(spark, lake.forecasts)
+
+
+TUNED_SCHEMA = ("max_depth int, fit_rows bigint, validation_rows bigint, rmse double, mae double, chosen boolean, "
+                "test_rmse double, test_mae double")
+
+
+def tune_depth(spark: SparkSession, gold: DataFrame, lake: lk.Lake, depths=(2, 4, 6), params: dict | None = None,
+               prior_runs: DataFrame | None = None) -> DataFrame:
+    """Errors of each tree depth on the last fifth of the training weeks, and
+    those of the best one, fitted again on all of them, on the test weeks.
+
+    The test weeks, the last fifth of all, take no part in the choice."""
+    if gold.isEmpty():
+        return spark.createDataFrame([], TUNED_SCHEMA)
+    params, features, date = params or mdl.gbt_params(), mdl.present_features(gold), F.col("date")
+    first_test = time_cutoff(gold)
+    train, test = gold.where(date < F.lit(first_test)), gold.where(date >= F.lit(first_test))
+    first_check = time_cutoff(train)
+    fitting, check = train.where(date < F.lit(first_check)), train.where(date >= F.lit(first_check))
+    n_fitting, n_check = fitting.count(), check.count()
+
+    def fit(rows: DataFrame, held_out: DataFrame, depth: int, name: str) -> dict:
+        return fit_and_log(spark, lake, rows, held_out, {**params, "max_depth": depth}, features, f"gbt-{name}-depth-{depth}", prior_runs)
+
+    tried = {depth: fit(fitting, check, depth, "validation") for depth in depths}
+    best = min(depths, key=lambda depth: (tried[depth]["mae"], depth))
+    final = fit(train, test, best, "chosen")
+    return spark.createDataFrame([(
+        depth, n_fitting, n_check, r["rmse"], r["mae"], depth == best,
+        *((final["rmse"], final["mae"]) if depth == best else (None, None))) for depth, r in tried.items()], TUNED_SCHEMA)
+
+
+def tune_gbt_model(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+    """``tune_depth`` on features from earlier weeks only."""
+    lake = lk.new_lake(spark)
+    return tune_depth(spark, _written(spark, causal_gold_of(spark, folder), lake), lake, params=params,
+                      prior_runs=tables.model_runs(spark, folder))
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input has moved in the week to be scored."""
+    return feature_drift(_written(spark, gold_of(spark, folder), lk.new_lake(spark)))

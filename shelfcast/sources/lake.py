@@ -9,6 +9,7 @@ and gold can always be rebuilt from bronze.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LAKE_ROOT_CONF = "spark.shelfcast.lake.root"
+_CURRENT_SCHEMA = "written_at long, folder string"
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,11 @@ class Lake:
     def gold(self) -> str:
         return self.path("gold")
 
+    @property
+    def recent(self) -> str:
+        """The last rows of each series in gold."""
+        return self.path("recent")
+
     @property
     def forecasts(self) -> str:
         return self.path("forecasts")
@@ -105,8 +112,9 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan the current bronze, silver or gold table."""
-    return spark.read.format(fmt).load(path)
+    """The table that ``overwrite`` wrote last."""
+    newest = spark.read.schema(_CURRENT_SCHEMA).parquet(f"{path}_current").orderBy(F.desc("written_at")).first()
+    return spark.read.format(fmt).load(newest.folder)
 
 
 def append(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
@@ -117,10 +125,15 @@ def append(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") ->
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a whole layer.  The input must not be read from ``path``
-    itself (Parquet has no snapshot isolation); layers are rebuilt from the
-    layer below."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Replace a whole layer.
+
+    The new table gets a folder of its own, which one small record names once it
+    is complete; ``read_layer`` follows the newest record.  So a job that stops
+    halfway leaves the old table readable, and ``df`` may be read from it.  Old
+    folders stay for those still reading them."""
+    folder = f"{path}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    append(df.sparkSession.createDataFrame([(time.time_ns(), folder)], _CURRENT_SCHEMA), f"{path}_current")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:

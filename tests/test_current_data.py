@@ -20,7 +20,8 @@ def _land(folder, name, week, sales):
              "declared_rows": [1], "source_system": ["pos_export"]}
     for table, columns in (("sales_landing", landed), ("landing_files", entry)):
         (folder / f"{table}.parquet").mkdir(exist_ok=True)
-        pq.write_table(pa.table(columns), folder / f"{table}.parquet" / f"{name}.parquet", coerce_timestamps="us")
+        narrow = {c: pa.array(v, pa.int32()) for c, v in columns.items() if c in ("line_no", "Holiday_Flag")}
+        pq.write_table(pa.table(columns | narrow), folder / f"{table}.parquet" / f"{name}.parquet", coerce_timestamps="us")
 
 
 def test_new_files_show_in_the_same_session(spark, tmp_path):

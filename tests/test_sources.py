@@ -4,7 +4,11 @@ import tempfile
 
 import pytest
 
-from shelfcast.operators import cleaning
+from pyspark.sql import functions as F
+
+from shelfcast.functions.dates import parse_date
+from shelfcast.operators import cleaning, ingest
+from shelfcast.plans import etl
 from shelfcast.settings import EXPECTED_HEADER, LEGACY_HEADER
 from shelfcast.sources import lake as lk
 from shelfcast.sources.landed_csv import read_sales_csv
@@ -58,6 +62,39 @@ def test_latest_forecast_folder(spark):
     assert rows == [(1, 1.0), (2, 3.0)]
 
 
+def test_replacing_a_layer_keeps_the_old_one_until_the_new_one_is_complete(spark):
+    lake = lk.new_lake(spark)
+    lk.overwrite(spark.range(3), lake.gold)
+    old = lk.read_layer(spark, lake.gold)
+    with pytest.raises(Exception):
+        lk.overwrite(old.select(F.raise_error(F.lit("made up for the test")).alias("id")), lake.gold)
+    assert lk.read_layer(spark, lake.gold).count() == 3
+    lk.overwrite(old.where("id > 0"), lake.gold)
+    assert lk.read_layer(spark, lake.gold).count() == 2 and old.count() == 3
+
+
+def test_export_columns_go_by_the_header_of_each_file(spark):
+    """Two made-up files with one week each, columns in different order, and one
+    without a column that is mapped."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, "a.csv", "revenue,day,shop\n10.5,01/31/2020,1\n20,2/7/2020,1\n,02/07/2020,1\n")
+    _write(folder, "b.csv", 'shop,note,revenue,day\n1,"a, b",30,02/07/2020\nx,,5,02/07/2020\n')
+    _write(folder, "c.csv", "shop,revenue\n1,99\n")
+    mapping, lake = {"shop": "store_id", "day": "date", "revenue": "sales"}, lk.new_lake(spark)
+    for _ in range(2):
+        gold = etl.run_export_etl(spark, folder, lake, mapping, "MM/dd/yyyy", keys=("store_id",)).orderBy("date")
+        assert gold.columns == ["date", "store_id", "sales", "sales_lag_1w", "sales_ma_4w", "sales_ma_8w"]
+        assert [tuple(r)[1:5] for r in gold.collect()] == [(1, 10.5, 0.0, 10.5), (1, 30.0, 10.5, 20.25)]
+    assert [r.header for r in ingest.quarantined_versions(spark, lake).collect()] == ["shop,revenue"]
+
+
+@pytest.mark.parametrize("text,fmt,day", [
+    ("01/31/2020", "MM/dd/yyyy", dt.date(2020, 1, 31)), ("1/31/2020", "MM/dd/yyyy", None), ("2020.1.3", "yyyy.M.d", dt.date(2020, 1, 3)),
+    ("03 Feb 2020", "dd MMM yyyy", dt.date(2020, 2, 3)), ("30-02-2020", "dd-MM-yyyy", None), ("20200203", "yyyyMMdd", dt.date(2020, 2, 3))])
+def test_dates_of_any_pattern(spark, text, fmt, day):
+    assert spark.createDataFrame([(text,)], "t string").select(parse_date(F.col("t"), fmt)).first()[0] == day
+
+
 def test_shuffle_partitions_scale_with_input():
     from shelfcast.sources.sizing import shuffle_partitions
 
