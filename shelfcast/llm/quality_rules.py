@@ -105,7 +105,10 @@ def fit(rows: Rows, label: np.ndarray, epochs: int = 12, batch: int = 64, rate:
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> QualityModel:
-    return fit(*collect_features(learning_rows(docs, labels, "quality", max_rows), features))
+    model = fit(*collect_features(learning_rows(docs, labels, "quality", max_rows), features))
+    # Memory of the collected rows would stay with the driver.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def _judge(texts: Texts, model: QualityModel):
