@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, features
 from shelfcast.sources import lake as lk
 from shelfcast.sources import tables
-from shelfcast.settings import SERIES_KEYS
+from shelfcast.settings import SERIES_KEYS, SILVER_COLUMNS
+
+
+def _state_of(spark: SparkSession, folder: str) -> str:
+    """Name of what ``folder`` holds now: a hash of the path, size and time of
+    each file of the tables that silver comes from.  No column is read for it."""
+    found = []
+    for name in ("sales_landing", "landing_files"):
+        files = tables.read_table(spark, folder, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        found.append(str(tuple(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())))
+    return hashlib.sha256("".join(found).encode()).hexdigest()[:32]
 
 
 def silver_of(spark: SparkSession, folder: str, lineage: bool = False) -> DataFrame:
-    """Silver of the landed rows and manifest that ``folder`` holds now."""
-    return cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder), lineage=lineage)
+    """Silver of the landed rows and manifest that ``folder`` holds now.
+
+    It is written once for each state of these tables, under a name that follows
+    from their files: reports read the columns they need from it, and any file
+    that comes, goes or changes leads to another name, so none reads old rows."""
+    path = f"{lk.shared_root(spark).rstrip('/')}/silver-{_state_of(spark, folder)}"
+    if not lk.is_written(spark, path):
+        lk.overwrite(cleaning.build_silver(tables.landing(spark, folder), tables.manifest(spark, folder), lineage=True), path)
+    silver = lk.read_layer(spark, path)
+    return silver if lineage else silver.select(*SILVER_COLUMNS)
 
 
 def gold_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +68,8 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_week_features(spark: SparkSession, folder: str) -> DataFrame:
     """Gold rows on the table-wide latest date: the scoring snapshot."""
-    return features.latest_snapshot(gold_of(spark, folder))
+    silver = silver_of(spark, folder)
+    return features.latest_snapshot(features.build_gold(silver), dates=silver)
 
 
 def per_store_latest_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,11 @@ def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(newest.folder)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``overwrite`` has written a table at ``path``."""
+    return exists(spark, f"{path}_current")
+
+
 def append(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
     w = df.write.mode("append").format(fmt)
     if partition_by:

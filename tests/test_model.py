@@ -182,3 +182,94 @@ def test_written_store_forecasts_equal_summed_predictions(spark, planted):
     for r in preds:
         expected[r.store_id] = expected.get(r.store_id, 0.0) + r.prediction
     assert all(got[s] == pytest.approx(expected[s], rel=1e-9) for s in got)
+
+
+def test_stages_are_rows_of_which_the_newest_counts(spark):
+    lake = lk.new_lake(spark)
+    day = dt.datetime(2020, 1, 1)
+    prior = spark.createDataFrame([("m", 1, "Production", "r1", "x", day), ("m", 2, None, "r2", "y", day)], modeling.VERSIONS_SCHEMA)
+    stages = lambda: {r.version: r.stage for r in modeling.all_versions(spark, lake, prior).collect()}
+    modeling.set_stage(spark, lake, "m", 2, "Production", prior)
+    assert stages() == {1: "Production", 2: "Production"}
+    modeling.set_stage(spark, lake, "m", 2, "Archived", prior)
+    modeling.set_stage(spark, lake, "m", 1, None, prior)
+    assert stages() == {1: None, 2: "Archived"}
+    with pytest.raises(LookupError):
+        modeling.set_stage(spark, lake, "m", 3, "Production", prior)
+
+
+def test_promoted_model_scores_without_training(spark, small_dir, monkeypatch):
+    tiny, lakes = mdl.gbt_params(max_iter=2, max_depth=2), []
+    new_lake = lk.new_lake
+    monkeypatch.setattr(lk, "new_lake", lambda *a: lakes.append(new_lake(*a)) or lakes[-1])
+    first = sorted(map(tuple, modeling.train_promote_score(spark, small_dir, tiny).collect()))
+    versions = modeling.tables.model_versions(spark, small_dir)
+    earlier = versions.where("name = 'demand_gbt'").agg(F.max("version")).first()[0]
+    assert {r[3] for r in first} == {earlier + 1} and len({r[1] for r in first}) == len(first) > 0
+    lake, gold = lakes[0], lk.read_layer(spark, lakes[0].gold)
+
+    def fail(*_, **__):
+        raise RuntimeError("made to fail by the test")
+
+    monkeypatch.setattr(mdl, "fit_gbt", fail)
+    again = modeling.score_staged(spark, gold, lake, versions)
+    assert sorted(map(tuple, again.collect())) == first
+    before = modeling.all_versions(spark, lake).collect()
+    with pytest.raises(RuntimeError):
+        modeling.train_promote_score(spark, small_dir, tiny)
+    assert modeling.all_versions(spark, lake).collect() == before and not lk.exists(spark, lakes[-1].forecasts)
+
+    # The same model catches up on missed weeks.
+    model = PipelineModel.load(modeling.all_versions(spark, lake).first()["source"])
+    folder = lk.read_latest_forecast_folder(spark, lake.forecasts)
+    known = spark.read.parquet(lake.forecasts).select("date").distinct()
+    some = gold.where("date >= '2023-11-01'")
+    caught_up = modeling.backfill_forecasts(spark, some, model, lake, known)
+    want = mdl.predict(model, some).groupBy("date", "store_id").agg(F.sum("prediction").alias("p"))
+    assert caught_up.count() == some.join(known, "date", "left_anti").select("date", "store_id").distinct().count()
+    assert caught_up.join(want, ["date", "store_id"]).where(F.abs(F.col("p") - F.col("forecast_sales")) > 1e-6).count() == 0
+    assert sorted(r.forecast_sales for r in folder.collect()) == sorted(r[2] for r in first)
+    assert modeling.backfill_forecasts(spark, some, model, lake, spark.read.parquet(lake.forecasts)).count() == 0
+
+
+def test_depth_is_chosen_without_the_test_weeks(spark, planted):
+    few = planted.where("store_id <= 8")
+    first_test = dt.date(2010, 2, 5) + dt.timedelta(days=7 * (143 - 29))
+    other = few.withColumn("sales", F.when(F.col("date") >= F.lit(first_test), F.col("sales") * 3 + 1000).otherwise(F.col("sales")))
+    tiny, lake = mdl.gbt_params(max_iter=3), lk.new_lake(spark)
+    a, b = ([r.asDict() for r in modeling.tune_depth(spark, features.causal_gold(x), lake, (1, 3), tiny).orderBy("max_depth").collect()]
+            for x in (few, other))
+    choice = lambda rows: [{k: v for k, v in r.items() if not k.startswith("test")} for r in rows]
+    assert choice(a) == choice(b) and a != b
+    assert [r["chosen"] for r in a] == [r["test_mae"] is not None for r in a] == [r["mae"] == min(x["mae"] for x in a) for r in a]
+    assert a[0]["fit_rows"] + a[0]["validation_rows"] == 8 * 114 and a[0]["validation_rows"] == 8 * 23
+    assert spark.read.parquet(lake.runs).count() == 6
+
+
+def test_latest_forecast_is_read_from_its_folder(spark, small_dir):
+    found = modeling.forecast_folder_reader(spark, small_dir, mdl.gbt_params(max_iter=1, max_depth=1)).collect()
+    latest = modeling.gold_of(spark, small_dir).agg(F.max("date")).first()[0]
+    assert {r.date for r in found} == {latest} and len({r.store_id for r in found}) == len(found) > 0
+
+
+def test_drift_is_the_greatest_gap_of_cumulative_shares(spark):
+    """Ties, nulls and NaN, over few and many ranges."""
+    import random
+
+    from shelfcast.operators.drift import feature_drift
+
+    random.seed(1)
+    value = lambda: random.choice([None, float("nan"), 0.0, 1.0, -2.5, random.random()])
+    rows = [(dt.date(2020, 1, 3) if i % 4 else dt.date(2020, 1, 10), value(), value()) for i in range(400)]
+    gold = spark.createDataFrame(rows, "date date, promo double, cpi double")
+    real = lambda x: 0.0 if x is None or x != x else x
+    for ranges in (2, 50):
+        for r in feature_drift(gold, ranges=ranges).collect():
+            k = 1 if r.feature == "promo" else 2
+            now, old = ([real(x[k]) for x in rows if (x[0].day == 10) == latest] for latest in (True, False))
+            share = lambda values, x: sum(v <= x for v in values) / len(values)
+            assert r.drift == pytest.approx(max(abs(share(now, x) - share(old, x)) for x in now + old))
+            assert (r.n_reference, r.n_current) == (300, 100) and r.mean_current == pytest.approx(sum(now) / 100)
+    alone = feature_drift(gold.where("date = '2020-01-10'")).collect()
+    assert len(alone) == 2 and all(r.drift is None and r.mean_reference is None for r in alone)
+    assert feature_drift(gold.limit(0)).count() == 0
