@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import parse_date
+from shelfcast.functions.dates import detect_date, parse_date
 from shelfcast.settings import ACCEPTED_HEADERS, COLUMN_MAP, SERIES_KEYS, SILVER_COLUMNS, SILVER_DATE_FORMAT
 
 VERSION_KEYS = ["source_file", "source_mtime"]
@@ -56,11 +56,15 @@ def current_rows(landing: DataFrame, manifest: DataFrame, versions: DataFrame |
     return landing.join(keep, VERSION_KEYS, "left_semi")
 
 
-def to_canonical(rows: DataFrame, mapping: dict | None = None, date_format: str = SILVER_DATE_FORMAT) -> DataFrame:
+def to_canonical(rows: DataFrame, mapping: dict | None = None,
+                 date_format: str | tuple[str, ...] = SILVER_DATE_FORMAT) -> DataFrame:
     """Rename raw columns to canonical names (absent ones are skipped, others
-    pass through) and parse the date strictly with ``date_format``."""
+    pass through) and parse the date strictly with ``date_format``, or with the
+    first of several formats that fits."""
     present = {k: v for k, v in (mapping or COLUMN_MAP).items() if k in rows.columns}
-    return rows.withColumnsRenamed(present).withColumn("date", parse_date(F.col("Date"), date_format))
+    date = (parse_date(F.col("Date"), date_format) if isinstance(date_format, str)
+            else detect_date(F.col("Date"), date_format)["parsed_date"])
+    return rows.withColumnsRenamed(present).withColumn("date", date)
 
 
 def complete(keys=SERIES_KEYS) -> Column:
@@ -81,15 +85,15 @@ def latest_per_key(df: DataFrame, keys=("store_id", "item_id", "date")) -> DataF
 
 
 def valid_current_rows(landing: DataFrame, manifest: DataFrame, versions: DataFrame | None = None,
-                       date_format: str = SILVER_DATE_FORMAT, keys=SERIES_KEYS) -> DataFrame:
+                       date_format: str | tuple[str, ...] = SILVER_DATE_FORMAT, keys=SERIES_KEYS) -> DataFrame:
     """Rows passing the version, date and completeness rules, before the
     one-row-per-key step, with canonical names and lineage columns."""
     return to_canonical(current_rows(landing, manifest, versions), date_format=date_format).where(complete(keys))
 
 
 def build_silver(landing: DataFrame, manifest: DataFrame, lineage: bool = False,
-                 versions: DataFrame | None = None, date_format: str = SILVER_DATE_FORMAT, keys=SERIES_KEYS,
-                 columns=SILVER_COLUMNS) -> DataFrame:
+                 versions: DataFrame | None = None, date_format: str | tuple[str, ...] = SILVER_DATE_FORMAT,
+                 keys=SERIES_KEYS, columns=SILVER_COLUMNS) -> DataFrame:
     """Silver from landed rows and the file manifest (see ``silver_from_valid``)."""
     valid = valid_current_rows(landing, manifest, versions, date_format, keys)
     return silver_from_valid(valid, lineage, keys, columns)

@@ -8,7 +8,7 @@ to the rows after a size check; no window holds a whole date in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.analytics import histogram
@@ -113,3 +113,22 @@ def series_forecast_accuracy(predictions: DataFrame, silver: DataFrame) -> DataF
         F.count(F.lit(1)).alias("n_weeks"), F.sqrt(F.avg(error * error)).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
         F.avg(F.try_divide(F.abs(error) * 100.0, F.abs("sales"))).alias("mape"))
+
+
+def store_forecast_ranges(vs_actual: DataFrame, percents: tuple[int, int] = (10, 90)) -> DataFrame:
+    """The forecasts of the latest date with the range that the store's earlier
+    errors suggest: the least error with at least so many percent of them at or
+    below it, added to the forecast.  Both ends are null without earlier errors."""
+    latest = vs_actual.select(F.max("forecast_date")).scalar()
+    missed = F.col("actual_sales") - F.col("forecast_sales")
+    store = Window.partitionBy("store_id")
+    errors = (vs_actual.where(F.col("forecast_date") < latest).select("store_id", missed.alias("missed"))
+              .where(F.col("missed").isNotNull() & ~F.isnan("missed"))
+              .withColumns({"place": F.row_number().over(store.orderBy("missed")), "n": F.count("*").over(store)}))
+    low, high = (F.min(F.when(100 * F.col("place") >= p * F.col("n"), F.col("missed"))) for p in percents)
+    past = errors.groupBy("store_id").agg(low.alias("low"), high.alias("high"), F.count("*").alias("n_errors"))
+    return (vs_actual.where(F.col("forecast_date") == latest).join(past, "store_id", "left")
+            .select(F.col("forecast_date").alias("date"), "store_id", "forecast_sales",
+                    (F.col("forecast_sales") + F.col("low")).alias("lower_sales"),
+                    (F.col("forecast_sales") + F.col("high")).alias("upper_sales"),
+                    F.coalesce("n_errors", F.lit(0)).alias("n_errors")))

@@ -48,5 +48,10 @@ def indicator_null_rates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.indicator_null_rates(tables.landing(spark, folder), tables.manifest(spark, folder))
 
 
+def implausible_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales far outside their own series, to look at before they train a model."""
+    return quality.implausible_sales(silver_of(spark, folder))
+
+
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrivals_report(silver_of(spark, folder, lineage=True))

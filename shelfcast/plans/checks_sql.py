@@ -92,3 +92,11 @@ SELECT pairs.source_file, pairs.old_mtime, pairs.new_mtime,
        count(*) FILTER (WHERE b.old_sig <> b.new_sig) AS changed
 FROM pairs LEFT JOIN b ON b.source_file = pairs.source_file AND b.new_mtime = pairs.new_mtime
 GROUP BY 1, 2, 3"""
+
+IMPLAUSIBLE_SALES_SQL = SILVER_CTE + """,
+m AS (SELECT store_id, item_id, median(sales) AS median_sales FROM silver GROUP BY 1, 2),
+d AS (SELECT s.store_id, s.item_id, date, sales, median_sales, abs(sales - median_sales) AS distance
+      FROM silver s JOIN m USING (store_id, item_id)),
+r AS (SELECT store_id, item_id, median(distance) AS spread FROM d GROUP BY 1, 2)
+SELECT store_id, item_id, date, sales, median_sales, spread, CASE WHEN spread > 0 THEN distance / spread END AS score
+FROM d JOIN r USING (store_id, item_id) WHERE distance > 10 * spread"""

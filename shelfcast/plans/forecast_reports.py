@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, forecasts, ingest, registry
 from shelfcast.operators.features import build_gold
+from shelfcast.operators.replay import replayed_inputs
 from shelfcast.plans.layers import silver_of, store_weeks_of
 from shelfcast.settings import MODEL_NAME
 from shelfcast.sources import tables
@@ -97,3 +98,15 @@ def forecast_accuracy_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def series_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.series_forecast_accuracy(tables.read_table(spark, folder, "item_forecasts"),
                                               silver_of(spark, folder))
+
+
+def store_forecast_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """A likely range around each store's latest forecast, from its earlier errors."""
+    return forecasts.store_forecast_ranges(forecast_vs_actual(spark, folder))
+
+
+def replay_forecast_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The model inputs of every written forecast as they stood at the time,
+    beside the prediction and what the sales are known to be now."""
+    return replayed_inputs(tables.landing(spark, folder), tables.manifest(spark, folder),
+                           tables.read_table(spark, folder, "item_forecasts"), silver_of(spark, folder))

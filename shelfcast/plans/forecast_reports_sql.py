@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) of the forecast reports in ``forecast_reports``."""
 
-from shelfcast.plans.layers_sql import SILVER_CTE, STORE_WEEKS_CTE
+from shelfcast.plans.layers_sql import ACCEPTED_HEADERS_SQL, SILVER_CTE, STORE_WEEKS_CTE
 from shelfcast.plans.reports_sql import histogram_sql
 
 CURRENT_FORECAST_CTE = """current_fc AS (
@@ -88,3 +88,47 @@ FROM item_forecasts f JOIN silver s ON s.store_id = f.store_id AND s.item_id = f
 WHERE NOT isnan(prediction)
   AND written_at = (SELECT max(written_at) FROM item_forecasts g WHERE g.forecast_date = f.forecast_date)
 GROUP BY f.store_id, f.item_id"""
+
+STORE_FORECAST_RANGES_SQL = "WITH v AS (" + FORECAST_VS_ACTUAL_SQL + """),
+latest AS (SELECT max(forecast_date) AS d FROM v),
+e AS (SELECT store_id, actual_sales - forecast_sales AS e FROM v, latest
+      WHERE forecast_date < d AND actual_sales IS NOT NULL AND NOT isnan(actual_sales - forecast_sales)),
+share AS (SELECT a.store_id, a.e, count(*) FILTER (b.e <= a.e) AS below, count(*) AS n
+          FROM (SELECT DISTINCT * FROM e) a JOIN e b USING (store_id) GROUP BY 1, 2)
+SELECT forecast_date AS date, store_id, forecast_sales,
+       forecast_sales + (SELECT min(s.e) FROM share s WHERE s.store_id = v.store_id AND 10 * below >= n) AS lower_sales,
+       forecast_sales + (SELECT min(s.e) FROM share s WHERE s.store_id = v.store_id AND 10 * below >= 9 * n) AS upper_sales,
+       (SELECT count(*) FROM e WHERE e.store_id = v.store_id) AS n_errors
+FROM v WHERE forecast_date = (SELECT d FROM latest)"""
+
+REPLAY_FORECAST_INPUTS_SQL = SILVER_CTE + f""",
+scored AS (SELECT forecast_date, max(written_at) AS scored_at FROM item_forecasts GROUP BY 1),
+seen AS (SELECT source_file, source_mtime FROM sales_landing UNION SELECT file_path, modified_at FROM landing_files),
+newest_then AS (SELECT forecast_date, scored_at, source_file, max(source_mtime) AS source_mtime
+                FROM scored JOIN seen ON source_mtime <= scored_at GROUP BY ALL),
+rows_then AS (
+  SELECT n.forecast_date, n.scored_at, l.*, CAST(try_strptime(l.Date, '%d-%m-%Y') AS DATE) AS day
+  FROM newest_then n JOIN sales_landing l USING (source_file, source_mtime)
+  WHERE EXISTS (SELECT 1 FROM landing_files m WHERE m.file_path = n.source_file AND m.modified_at = n.source_mtime
+                AND m.header IN {ACCEPTED_HEADERS_SQL})
+    AND regexp_full_match(l.Date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+    AND Store IS NOT NULL AND Item IS NOT NULL AND Weekly_Sales IS NOT NULL AND NOT isnan(Weekly_Sales)
+), silver_then AS (
+  SELECT * FROM rows_then WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY forecast_date, Store, Item, day
+                             ORDER BY source_mtime DESC, source_file DESC, line_no DESC) = 1
+), gold_then AS (
+  SELECT *, coalesce(lag(Weekly_Sales) OVER w, 0) AS sales_lag_1w,
+         avg(Weekly_Sales) OVER (w ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS sales_ma_4w,
+         avg(Weekly_Sales) OVER (w ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS sales_ma_8w
+  FROM silver_then WINDOW w AS (PARTITION BY forecast_date, Store, Item ORDER BY day)
+)
+SELECT g.forecast_date, Store AS store_id, Item AS item_id, g.scored_at, p.prediction, coalesce(Holiday_Flag, 0) AS promo,
+       sales_lag_1w, sales_ma_4w, sales_ma_8w, coalesce(g.Fuel_Price, 0) AS fuel_price, coalesce(g.CPI, 0) AS cpi,
+       coalesce(g.Unemployment, 0) AS unemployment, coalesce(g.Temperature, 0) AS temperature,
+       Weekly_Sales AS sales_then, s.sales AS sales_now
+FROM gold_then g
+LEFT JOIN (SELECT DISTINCT forecast_date, store_id, item_id, written_at, prediction FROM item_forecasts) p
+  ON p.forecast_date = g.forecast_date AND p.store_id = Store AND p.item_id = Item AND p.written_at = g.scored_at
+LEFT JOIN silver s ON s.store_id = Store AND s.item_id = Item AND s.date = g.forecast_date
+WHERE g.day = g.forecast_date"""

@@ -13,15 +13,18 @@ import datetime as dt
 import logging
 import math
 import uuid
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import last_values, mean_of
 from shelfcast.operators import features as feat
 from shelfcast.operators import model as mdl
 from shelfcast.operators import registry
 from shelfcast.operators.drift import feature_drift
+from shelfcast.operators.importance import IMPORTANCE_SCHEMA, shuffled_errors
 from shelfcast.plans.etl import run_etl
 from shelfcast.plans.layers import causal_gold_of, gold_of, silver_of, store_weeks_of
 from shelfcast.settings import (
@@ -287,46 +290,48 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> bool:
     return True
 
 
-def recursive_forecast(spark: SparkSession, silver: DataFrame, calendar: DataFrame, model: PipelineModel,
-                       horizon_days: int = 7) -> DataFrame:
-    """Forecast each series with a row on the latest silver date D for the
-    weeks D+7 .. D+7h (h = ceil(horizon_days / 7)), feeding each prediction
-    back as the newest sales value; sums per store and target date.
+def forecast_ahead(spark: SparkSession, silver: DataFrame, origins: DataFrame, calendar: DataFrame, model: PipelineModel,
+                   weeks: int) -> DataFrame:
+    """Predictions for 1 to ``weeks`` weeks after each date in ``origins``
+    (column ``date``), for every series with a row on that date, from nothing later.
 
-    Each series carries only its last 8 sales values (a bounded array), so a
-    step is a narrow map plus one model pass; the state is checkpointed to
-    the shared checkpoint folder between steps to keep the plan short.
+    Each prediction is fed back as the newest sales value.  A series carries only
+    its last 8 values (a bounded array), so a step is a narrow map plus one model
+    pass; the state is checkpointed between steps to keep the plan short.
     """
-    h = max(1, math.ceil(horizon_days / 7))
-    last_date = silver.select(F.max("date")).scalar()
-    w = Window.partitionBy(*SERIES_KEYS).orderBy(F.col("date").desc())
-    recent = silver.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= 8)
-    state = recent.groupBy(*SERIES_KEYS).agg(
-        F.max("date").alias("last_date"),
-        F.sort_array(F.collect_list(F.struct("date", "sales"))).alias("_hist"),
-        F.max_by(F.struct(*[F.col(c) for c in INDICATORS]), "date").alias("_ind"),
-    ).where(F.col("last_date") == last_date).select(
-        *SERIES_KEYS, F.col("last_date"), F.transform("_hist", lambda s: s["sales"]).alias("hist"),
-        *[F.coalesce(F.col(f"_ind.{c}"), F.lit(0.0)).alias(c) for c in INDICATORS])
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("date")
+    state = (silver.withColumn("hist", F.collect_list("sales").over(w.rowsBetween(-7, 0)))
+             .join(origins.select("date").distinct(), "date", "left_semi")
+             .select(*SERIES_KEYS, F.col("date").alias("last_date"), F.col("sales").alias("last_sales"), "hist",
+                     *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in INDICATORS]))
     cal = calendar.select(F.col("week_date").alias("date"), F.col("holiday_flag").alias("_flag"))
     outputs = []
-    for k in range(1, h + 1):
-        tail4 = F.slice("hist", -4, 4)
+    for k in range(1, weeks + 1):
         step = state.withColumn("date", F.date_add("last_date", 7 * k)).withColumns({
             "sales_lag_1w": F.element_at("hist", -1),
-            "sales_ma_4w": F.aggregate(tail4, F.lit(0.0), lambda a, x: a + x) / F.size(tail4),
-            "sales_ma_8w": F.aggregate("hist", F.lit(0.0), lambda a, x: a + x) / F.size("hist"),
+            "sales_ma_4w": mean_of(last_values(F.col("hist"), 4)),
+            "sales_ma_8w": mean_of(F.col("hist")),
         }).join(F.broadcast(cal), "date", "left").withColumn("promo", F.coalesce("_flag", F.lit(0))).drop("_flag")
         scored = mdl.predict(model, step)
-        if k < h:
+        if k < weeks:
             scored = _ensure_checkpoint_dir(spark) and scored.checkpoint()
-        outputs.append(scored.select("store_id", "date", "prediction"))
-        state = scored.select(*SERIES_KEYS, "last_date", *INDICATORS,
-                              F.slice(F.concat("hist", F.array("prediction")), -8, 8).alias("hist"))
-    preds = outputs[0]
-    for o in outputs[1:]:
-        preds = preds.unionByName(o)
-    return preds.groupBy("store_id", "date").agg(F.sum("prediction").alias("forecast_sales"))
+        outputs.append(scored.select(*SERIES_KEYS, "last_date", "last_sales", F.lit(k).alias("weeks_ahead"), "date", "prediction"))
+        state = scored.select(*SERIES_KEYS, "last_date", "last_sales", *INDICATORS,
+                              last_values(F.concat("hist", F.array("prediction")), 8).alias("hist"))
+    return reduce(DataFrame.unionByName, outputs)
+
+
+def weeks_of(horizon_days: int) -> int:
+    return max(1, math.ceil(horizon_days / 7))
+
+
+def recursive_forecast(spark: SparkSession, silver: DataFrame, calendar: DataFrame, model: PipelineModel,
+                       horizon_days: int = 7) -> DataFrame:
+    """Sums per store and target date of ``forecast_ahead`` from the latest
+    silver date."""
+    latest = silver.agg(F.max("date").alias("date"))
+    ahead = forecast_ahead(spark, silver, latest, calendar, model, weeks_of(horizon_days))
+    return ahead.groupBy("store_id", "date").agg(F.sum("prediction").alias("forecast_sales"))
 
 
 def recursive_horizon_forecast(spark: SparkSession, folder: str, horizon_days: int = 7) -> DataFrame:
@@ -435,3 +440,42 @@ def tune_gbt_model(spark: SparkSession, folder: str, params: dict | None = None)
 def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far each model input has moved in the week to be scored."""
     return feature_drift(_written(spark, gold_of(spark, folder), lk.new_lake(spark)))
+
+
+def horizon_errors(ahead: DataFrame, silver: DataFrame, weeks: int) -> DataFrame:
+    """Errors of the forecasts of ``forecast_ahead`` whose week has sales, by
+    weeks ahead, beside those of repeating the last known sales."""
+    actual = silver.select(*SERIES_KEYS, "date", "sales")
+    error, naive = F.col("prediction") - F.col("sales"), F.col("last_sales") - F.col("sales")
+    found = ahead.join(actual, [*SERIES_KEYS, "date"]).groupBy("weeks_ahead").agg(
+        F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(naive * naive)).alias("naive_rmse"), F.avg(F.abs(naive)).alias("naive_mae"))
+    steps = silver.sparkSession.range(1, weeks + 1).select(F.col("id").cast("int").alias("weeks_ahead"))
+    return steps.join(found, "weeks_ahead", "left").select(
+        "weeks_ahead", F.coalesce("n", F.lit(0)).alias("n_forecasts"), "rmse", "mae", "naive_rmse", "naive_mae")
+
+
+def horizon_backtest(spark: SparkSession, folder: str, horizon_days: int = 28, params: dict | None = None) -> DataFrame:
+    """How accuracy falls with the weeks ahead: forecasts from every test date
+    of a model that knows only the dates before them."""
+    lake, silver, weeks = lk.new_lake(spark), silver_of(spark, folder), weeks_of(horizon_days)
+    gold = _written(spark, causal_gold_of(spark, folder), lake)
+    if gold.select("date").distinct().limit(2).count() < 2:
+        nothing = silver.where(F.lit(False)).select(*SERIES_KEYS, "date", F.col("sales").alias("last_sales"),
+                                                    F.col("sales").alias("prediction"), F.lit(1).alias("weeks_ahead"))
+        return horizon_errors(nothing, silver, weeks)
+    r = train_and_register(spark, gold, lake, name=f"{MODEL_NAME}_causal", split="time", params=params,
+                           run_name="gbt-horizon-backtest", prior_runs=tables.model_runs(spark, folder))
+    origins = gold.where(F.col("date") >= F.lit(r["cutoff_date"]))
+    return horizon_errors(forecast_ahead(spark, silver, origins, tables.holiday_weeks(spark, folder), r["model"], weeks),
+                          silver, weeks)
+
+
+def feature_importance(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+    """How much the trained model's error grows when one input is shuffled."""
+    lake = lk.new_lake(spark)
+    gold = _written(spark, gold_of(spark, folder), lake)
+    if gold.isEmpty():
+        return spark.createDataFrame([(c, 0, None, None, None) for c in mdl.present_features(gold)], IMPORTANCE_SCHEMA)
+    trained = _train_from_folder(spark, folder, lake, gold, params)
+    return shuffled_errors(trained["model"], mdl.with_split(gold).where(~F.col("is_train")))

@@ -273,3 +273,56 @@ def test_drift_is_the_greatest_gap_of_cumulative_shares(spark):
     alone = feature_drift(gold.where("date = '2020-01-10'")).collect()
     assert len(alone) == 2 and all(r.drift is None and r.mean_reference is None for r in alone)
     assert feature_drift(gold.limit(0)).count() == 0
+
+
+def test_short_series_are_forecast_ahead_and_later_sales_do_not_matter(spark):
+    # Made-up sales: series 2 starts late, so it has fewer than four rows.
+    day = dt.date(2020, 1, 6)
+    rows = [(day + dt.timedelta(7 * k), s, 1, 10.0 * s + k, 0, 1.0, 2.0, 3.0, 4.0)
+            for s, first in ((1, 0), (2, 10)) for k in range(first, 14)]
+    schema = "date date, store_id long, item_id long, sales double, promo int, temperature double, fuel_price double, cpi double, unemployment double"
+    silver = spark.createDataFrame(rows, schema)
+    gold = features.causal_gold(silver)
+    model = mdl.fit_gbt(gold, mdl.present_features(gold), mdl.gbt_params(max_iter=2, max_depth=2))
+    calendar = spark.createDataFrame([(day, 1)], "week_date date, holiday_flag int")
+    origin = spark.createDataFrame([(day + dt.timedelta(7 * 11),)], "date date")
+
+    def ahead(sales):
+        return modeling.forecast_ahead(spark, sales, origin, calendar, model, 3)
+
+    found = {(r.store_id, r.weeks_ahead): r.prediction for r in ahead(silver).collect()}
+    assert set(found) == {(s, k) for s in (1, 2) for k in (1, 2, 3)} and None not in found.values()
+    later = silver.withColumn("sales", F.when(F.col("date") > F.lit(day + dt.timedelta(7 * 11)), 999.0).otherwise(F.col("sales")))
+    assert {(r.store_id, r.weeks_ahead): r.prediction for r in ahead(later).collect()} == found
+    errors = {r.weeks_ahead: r for r in modeling.horizon_errors(ahead(silver), silver, 3).collect()}
+    # Sales end two weeks after the origin and grow by one a week.
+    assert [errors[k].n_forecasts for k in (1, 2, 3)] == [2, 2, 0]
+    assert [errors[k].naive_mae for k in (1, 2, 3)] == [1.0, 2.0, None]
+    assert errors[1].mae == pytest.approx(sum(abs(found[s, 1] - (10 * s + 12)) for s in (1, 2)) / 2)
+
+
+def test_importance_shuffles_one_input_at_a_time(spark, planted):
+    from shelfcast.operators.importance import numbered, shuffled_errors
+
+    gold = features.build_gold(planted).withColumn("cpi", F.lit(7.0))
+    model = mdl.fit_gbt(gold, mdl.present_features(gold), SMALL)
+    dealt = numbered(gold, 42).orderBy("place").collect()
+    places, keys = [r.place for r in dealt], [(r.store_id, r.date) for r in dealt]
+    assert places == list(range(len(places))) and keys != sorted(keys)
+    found = {r.feature: r for r in shuffled_errors(model, gold).collect()}
+    mae = mdl.error_metrics(mdl.predict(model, gold)).first().mae
+    assert list(found) == mdl.present_features(gold)
+    assert all(r.mae == pytest.approx(mae) and r.test_rows == len(places) for r in found.values())
+    assert found["cpi"].importance == pytest.approx(0, abs=1e-9)
+    assert max(r.importance for r in found.values()) > 0.1 * mae
+    again = {r.feature: r.shuffled_mae for r in shuffled_errors(model, gold.repartition(5)).collect()}
+    assert again == pytest.approx({c: r.shuffled_mae for c, r in found.items()})
+    assert [r.mae for r in shuffled_errors(model, gold.where(F.lit(False))).collect()] == [None] * len(found)
+
+
+def test_backtest_and_importance_of_landed_sales(spark, small_dir):
+    tiny = mdl.gbt_params(max_iter=1, max_depth=1)
+    backtest = modeling.horizon_backtest(spark, small_dir, params=tiny).orderBy("weeks_ahead").collect()
+    assert [r.weeks_ahead for r in backtest] == [1, 2, 3, 4]
+    assert all((r.n_forecasts > 0) == (r.mae is not None) for r in backtest) and backtest[0].n_forecasts
+    assert modeling.feature_importance(spark, small_dir, tiny).count() == 8

@@ -33,6 +33,7 @@ CASES = [
     (checks.indicator_null_rates, checks_sql.INDICATOR_NULL_RATES_SQL, ["source_system", "column_name"]),
     (checks.late_arrivals_report, checks_sql.LATE_ARRIVALS_REPORT_SQL, ["date"]),
     (checks.file_version_changes, checks_sql.FILE_VERSION_CHANGES_SQL, ["source_file", "new_mtime"]),
+    (checks.implausible_sales, checks_sql.IMPLAUSIBLE_SALES_SQL, ["store_id", "item_id", "date"]),
     (runs.latest_run, runs_sql.LATEST_RUN_SQL, None),
     (runs.list_runs, runs_sql.LIST_RUNS_SQL, ["run_id"]),
     (runs.model_metrics, runs_sql.MODEL_METRICS_SQL, ["metric"]),
@@ -53,6 +54,10 @@ CASES = [
     (forecast_reports.layer_status, forecast_reports_sql.LAYER_STATUS_SQL, ["layer"]),
     (forecast_reports.forecast_accuracy_by_store, forecast_reports_sql.FORECAST_ACCURACY_BY_STORE_SQL, ["store_id"]),
     (forecast_reports.series_forecast_accuracy, forecast_reports_sql.SERIES_FORECAST_ACCURACY_SQL, ["store_id", "item_id"]),
+    (forecast_reports.store_forecast_ranges, forecast_reports_sql.STORE_FORECAST_RANGES_SQL, ["store_id"]),
+    (forecast_reports.replay_forecast_inputs, forecast_reports_sql.REPLAY_FORECAST_INPUTS_SQL,
+     ["forecast_date", "store_id", "item_id"]),
+    (etl.recover_quarantined_sales, etl_sql.RECOVER_QUARANTINED_SALES_SQL, ["store_id", "item_id", "date"]),
     (etl.ingest_bronze, etl_sql.INGEST_BRONZE_SQL, ["source_file", "source_mtime", "line_no"]),
     (etl.etl_raw_to_gold, etl_sql.ETL_RAW_TO_GOLD_SQL, ["store_id", "item_id", "date"]),
 ]
