@@ -151,34 +151,39 @@ def plan(sized: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
               "extra double, bounds array<long>")
 
 
-def _with_plan(rows: DataFrame, planned: DataFrame, seed: int) -> DataFrame:
-    """``rows`` with its source's plan and ``copies``, how often it is taken."""
-    planned = planned.select(F.struct("*").alias("_plan"))
+def dealt(rows: DataFrame, planned: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with ``plan``, that of their source, and ``shards``: where the
+    splitting tree puts each copy that is taken."""
+    plans = planned.select(F.struct("*").alias("plan"))
     at = place(F.col("doc_id"), seed)
-    part = (at <= F.col("_plan.upto")) | (at == F.col("_plan.extra"))
-    return rows.join(planned, F.col("source").eqNullSafe(F.col("_plan.source"))).withColumn(
-        "_copies", F.col("_plan.passes") + part.cast("int"))
+    part = (at <= F.col("plan.upto")) | (at == F.col("plan.extra"))
+    n_blocks, passes = F.col("plan.n_blocks"), F.col("plan.passes")
+    # Pass by pass the document is in the same block of its source.
+    blocks = F.transform(F.filter(F.sequence(F.lit(0), passes), lambda copy: (copy < passes) | part),
+                         lambda copy: copy * n_blocks + F.floor(at * n_blocks))
+    shards = F.transform(blocks, lambda block: F.size(F.filter("plan.bounds", lambda bound: bound <= block)))
+    return rows.join(plans, F.col("source").eqNullSafe(F.col("plan.source"))).withColumn("shards", shards)
 
 
 def mixture(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """The mixed documents with their columns, each as often as it is taken,
     shard by shard in shuffled order."""
-    rows = _with_plan(docs, checkpointed(plan(checkpointed(sizes(docs)), shards, seed)), seed)
-    copies = rows.where("_copies > 0").withColumn("_copy", F.explode(F.expr("sequence(0, _copies - 1)")))
-    block = F.col("_copy") * F.col("_plan.n_blocks") + F.floor(place(F.col("doc_id"), seed) * F.col("_plan.n_blocks"))
-    shard = F.size(F.filter("_plan.bounds", lambda bound: bound <= block))
+    planned = checkpointed(plan(checkpointed(sizes(docs)), shards, seed))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+                       F.struct(*docs.columns).alias("document"))
+    copies = dealt(rows, planned, seed).select("doc_id", "document", F.posexplode("shards").alias("copy", "shard"))
     # Large shards are written by several tasks, each with a random part.
-    return (copies.withColumn("_shard", shard).withColumn("_order", F.xxhash64("doc_id", "_copy", F.lit(seed + 1)))
-            .repartition("_shard", F.pmod("_order", F.lit(16))).sortWithinPartitions("_shard", "_order")
-            .select(*docs.columns))
+    return (copies.withColumn("order", F.xxhash64("doc_id", "copy", F.lit(seed + 1)))
+            .repartition("shard", F.pmod("order", F.lit(16))).sortWithinPartitions("shard", "order").select("document.*"))
 
 
 def taken(docs: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """For each document how many words the mix takes of it."""
+    """For each document how many words the mix takes of it, and the output
+    shard of each copy."""
     sized = checkpointed(sizes(docs))
-    return _with_plan(sized, plan(sized, shards, seed), seed).select(
-        "doc_id", "size", F.col("_plan.source_size").alias("source_size"), F.col("_plan.target").alias("target"),
-        (F.col("size") * F.col("_copies")).alias("taken"), F.col("_copies").alias("copies"))
+    return dealt(sized, plan(sized, shards, seed), seed).select(
+        "doc_id", "size", F.col("plan.source_size").alias("source_size"), F.col("plan.target").alias("target"),
+        (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,22 @@
 """Shards of documents by balanced label propagation.
 
-Documents with equal texts are linked.  Linked documents start spread evenly,
-then all move to the shard where most of their links are.  As everyone in a
-group is linked to everyone else, one vote settles its wish; rows that leave a
-shard make room for others.  Groups whose shard is full ask others, until no
-group can move.  Documents without links fill the room that is left, so row
-counts of shards differ by one at most.  A group that fits no shard as a whole
-spreads over several.  All steps are joins and aggregates over rows without
-texts.  A null text counts as empty; rows with equal ids are separate documents.
+Documents with equal texts are linked.  They start spread evenly over the
+shards.  In each round a document looks where most of its equals are, among the
+shards with room for all of them, and they gather there as far as the shard's
+quota goes, large groups first.  Documents in shards without that room drift to
+others with more, which changes the next vote.  Rounds end when no group can move
+any more, so no link that is still cut could be saved by a free shard.
+
+Documents without links, and groups that fit no shard as a whole, fill the room
+that is left, so row counts of shards differ by one at most.  All steps are joins
+and aggregates over rows without texts.  A null text counts as empty; rows with
+equal ids are separate documents.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,59 +56,57 @@ def _counts(rows: DataFrame, shard: str, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def accept(asking: dict[int, list[int]], room: list[int]) -> list[tuple[int, int, int, int, int]]:
-    """``n_same, wish, since, upto, shard``: which of the groups of ``n_same``
-    rows that wish for a shard go to which one, counted from 0.
-
-    ``asking`` has the number of groups by size and wish.  Large groups choose
-    first.  Those that find their shard full ask the one with most room, until
-    no group that is left fits anywhere."""
-    room, out = list(room), []
-    for n_same in sorted(asking, reverse=True):
-        placed = []
-        for wish, count in enumerate(asking[n_same]):
-            placed.append(min(count, room[wish] // n_same))
-            room[wish] -= placed[wish] * n_same
-            out.append((n_same, wish, 0, placed[wish], wish))
-        for wish, count in enumerate(asking[n_same]):
-            while placed[wish] < count:
-                shard = max(range(len(room)), key=room.__getitem__)
-                fit = min(count - placed[wish], room[shard] // n_same)
-                if not fit:
-                    break
-                room[shard] -= fit * n_same
-                out.append((n_same, wish, placed[wish], placed[wish] + fit, shard))
-                placed[wish] += fit
-    return [x for x in out if x[2] < x[3]]
+def _ahead(groups: DataFrame) -> DataFrame:
+    """``groups`` with ``ahead``: the rows of those that come before them at the
+    same shard.  Large groups come first, by powers of two."""
+    rows = groups.withColumns({"class": F.floor(F.log2("n_same")).cast("int"),
+                               "block": F.pmod(F.xxhash64("same"), F.lit(ROW_BLOCKS)).cast("int")})
+    # One row for each shard, power of two and block: small enough to broadcast.
+    order = Window.partitionBy("shard").orderBy(F.desc("class"), "block")
+    before = rows.groupBy("shard", "class", "block").agg(F.sum("n_same").alias("n")).select(
+        "shard", "class", "block", (F.sum("n").over(order) - F.col("n")).alias("before"))
+    own = F.sum("n_same").over(Window.partitionBy("shard", "class", "block").orderBy(F.desc("n_same"), "same").rowsBetween(
+        Window.unboundedPreceding, 0)) - F.col("n_same")
+    return rows.join(F.broadcast(before), ["shard", "class", "block"]).withColumn("ahead", F.col("before") + own).select(
+        *groups.columns, "ahead")
 
 
 def propagate(linked: DataFrame, room: list[int]) -> DataFrame:
     """``linked`` with ``shard``: rows end up where their groups are, and no
     shard gets more rows than it has room for.  Rows of groups that fit nowhere
     as a whole have none."""
-    shards = len(room)
-    start = ranked(linked).withColumn("start", (F.col("rank") % shards).cast("int"))
-    # A group's wish is the shard that most of its rows are in; on a tie the
-    # group's own hash decides, so that ties spread evenly.
-    groups = checkpointed(
-        start.groupBy("same", "size", "start").agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id"))
-        .groupBy("same", "size").agg(F.max_by("start", F.struct("count", F.xxhash64("same", "start"))).alias("wish"),
-                                     F.sum("count").alias("n_same"), F.min("doc_id").alias("doc_id")))
-    asking: dict[int, list[int]] = {}
-    for n_same, wish, count in groups.groupBy("n_same", "wish").count().collect():
-        asking.setdefault(n_same, [0] * shards)[wish] = count
-    places = linked.sparkSession.createDataFrame(
-        accept(asking, room), "n_same long, wish int, since long, upto long, shard int")
-    placed = ranked(groups, F.struct("n_same", "wish")).join(F.broadcast(places), ["n_same", "wish"]).where(
-        "since <= rank and rank < upto").select("same", "shard")
-    return checkpointed(linked.join(placed, "same", "left"))
+    room = list(room)
+    # Equal documents in one shard are alike, so labels are counts by text and shard.
+    labels = checkpointed(ranked(linked).groupBy("same", "n_same", (F.col("rank") % len(room)).cast("int").alias("shard"))
+                          .agg(F.count("*").alias("n")))
+    gathered = linked.select("same", F.lit(0).alias("shard")).where(F.lit(False))
+    for turn in itertools.count():
+        quota = F.array(*map(F.lit, room)).cast("array<long>")
+        fits = F.get(quota, F.col("shard")) >= F.col("n_same")
+        votes = labels.where(fits).groupBy("same", "n_same").agg(
+            F.max_by("shard", F.struct("n", F.xxhash64("same", "shard"))).alias("shard"))
+        moved = checkpointed(_ahead(votes).where(F.col("ahead") + F.col("n_same") <= F.get(quota, F.col("shard"))))
+        taken = {r.shard: r.n for r in moved.groupBy("shard").agg(F.sum("n_same").alias("n")).collect()}
+        gathered = gathered.unionByName(moved.select("same", "shard"))
+        room = [n - taken.get(s, 0) for s, n in enumerate(room)]
+        # Where a group no longer fits, its documents drift, rather to much room than to little.
+        quota = F.array(*map(F.lit, room)).cast("array<long>")
+        chance = lambda shard: (F.pmod(F.xxhash64("same", "from", shard, F.lit(turn)), F.lit(1 << 30)) + 1) / F.lit(float(1 << 30))
+        other = F.array_min(F.transform(quota, lambda free, shard: F.when(
+            free >= F.col("n_same"), F.struct((-F.ln(chance(shard)) / free).alias("wait"), shard.alias("shard")))))["shard"]
+        labels = checkpointed(
+            labels.join(moved.select("same"), "same", "left_anti").withColumnRenamed("shard", "from")
+            .withColumn("shard", F.when(F.get(quota, F.col("from")) >= F.col("n_same"), F.col("from")).otherwise(other))
+            .where("shard is not null").groupBy("same", "n_same", "shard").agg(F.sum("n").alias("n")))
+        if labels.isEmpty():
+            return checkpointed(linked.join(gathered, "same", "left"))
 
 
 def assign(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Shard and slot of every document."""
     rows = described(docs)
     groups = rows.groupBy("same").agg(F.count("*").alias("n_same")).where("n_same > 1")
-    rows = checkpointed(rows.join(groups, "same", "left").withColumn("linked", F.col("n_same").isNotNull()).drop("n_same"))
+    rows = checkpointed(rows.join(groups, "same", "left").withColumn("linked", F.col("n_same").isNotNull()))
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
     linked = propagate(rows.where("linked"), room)

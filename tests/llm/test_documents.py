@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm import (
     mixing, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, suffix_dedup, toxicity,
@@ -181,12 +182,31 @@ def test_shards_keep_equal_texts_together_if_all_have_copies(spark):
     assert sum(len(s) > 1 for s in where.values()) < 8
 
 
+def test_a_text_with_a_third_of_all_rows_spreads_over_whole_shards(spark):
+    texts = ["hot"] * 400 + [f"made up {i // 3}" for i in range(450)] + [f"alone {i}" for i in range(350)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sharding.assign(table, shards=8).collect()
+    rows, where = Counter(r.shard for r in found), defaultdict(set)
+    for r in found:
+        where[texts[r.doc_id]].add(r.shard)
+    assert set(rows.values()) == {150}
+    assert sum(len(s) > 1 for text, s in where.items() if text != "hot") == 0
+
+
 def test_mix_comes_near_targets(docs, rows):
     found = mixing.taken(docs).collect()
     total = sum(len(WORD.findall(r[1] or "")) for r in rows)
     by = {r.source_size: r.target for r in found}
     assert len(found) == len(rows) and abs(sum(by.values()) - total) < 1e-6 * total
-    assert all(0 <= r.taken <= 3 * r["size"] for r in found)
+    assert all(0 <= r.taken <= 3 * r["size"] and r.taken == len(r.shards) * r["size"] for r in found)
+    assert all(0 <= shard < mixing.SHARDS for r in found for shard in r.shards)
+    for source_size, target in by.items():
+        own = [r for r in found if r.source_size == source_size]
+        # Rows with one id are taken together, so a step is at most their sum.
+        steps = Counter()
+        for r in own:
+            steps[r.doc_id] += r["size"]
+        assert abs(sum(r.taken for r in own) - target) <= max(steps.values())
     mixed = mixing.mixture(docs)
     assert mixed.columns == docs.columns
     assert sum(len(WORD.findall(r.text or "")) for r in mixed.collect()) == sum(r.taken for r in found)
@@ -194,6 +214,13 @@ def test_mix_comes_near_targets(docs, rows):
         map(tuple, found), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
 
 
+def test_mixture_keeps_columns_of_any_name(docs):
+    odd = docs.withColumn("shards", F.lit("kept")).withColumn("plan", F.lit(1)).withColumn("document", F.lit(2))
+    mixed = mixing.mixture(odd)
+    assert mixed.columns == odd.columns
+    assert {(r.shards, r.plan, r.document) for r in mixed.collect()} == {("kept", 1, 2)}
+
+
 def test_splitting_tree_keeps_quotas():
     import numpy as np
 
