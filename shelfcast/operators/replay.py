@@ -46,13 +46,16 @@ def _known(row: Column) -> Column:
 def features_at(histories: DataFrame, scored: DataFrame) -> DataFrame:
     """Gold rows on each ``forecast_date`` as they were at ``scored_at``."""
     dates = F.explode(F.array_distinct(F.transform("history", lambda row: row["date"])))
-    then = (histories.withColumn("forecast_date", dates).join(scored, "forecast_date")
-            .withColumn("known", F.filter("history", _known)))
+    # One row for each forecast date.  As a generated column, ``known`` is worked out once
+    # for each row; conditions on a plain one would repeat it for every element.
+    then = (histories.withColumn("forecast_date", dates).join(F.broadcast(scored), "forecast_date")
+            .withColumn("known", F.explode(F.array(F.filter("history", _known)))))
     weekly = F.filter("known", lambda row, i: F.coalesce(F.get("known", i + 1)["date"] != row["date"], F.lit(True)))
-    rows = then.withColumn("weeks", last_values(weekly, 8)).where(
-        F.element_at("weeks", -1)["date"] == F.col("forecast_date"))
+    # A series may have had no row at all by then.
+    last = F.try_element_at("weeks", F.lit(-1))
+    rows = then.withColumn("weeks", last_values(weekly, 8)).where(last["date"] == F.col("forecast_date"))
     sales = F.transform("weeks", lambda row: row["values"]["sales"])
-    rows = rows.withColumns({"sales": sales, "now": F.element_at("weeks", -1)["values"]})
+    rows = rows.withColumns({"sales": sales, "now": last["values"]})
     zero = F.lit(0.0)
     return rows.select(
         "forecast_date", *SERIES_KEYS, "scored_at", F.coalesce("now.promo", F.lit(0)).alias("promo"),
