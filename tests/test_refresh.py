@@ -80,3 +80,16 @@ def test_a_newer_empty_version_takes_its_rows_away(spark, landed):
     manifest = manifest_df(spark, {(r[0], r[1]) for r in landed} | {("a", dt.datetime(2021, 2, 1))}, EXPECTED_HEADER)
     silver = cleaning.build_silver(landing_df(spark, landed), manifest)
     assert silver.where("date < '2020-03-27'").count() == 0 and silver.count() == 7
+
+
+def test_written_layers_take_less_room_than_with_spark_defaults(spark):
+    """Each layer holds most rows of the one before it again."""
+    rows = spark.range(200_000).selectExpr("id div 100 store_id", "id % 100 / 7 sales", "cast(id % 9 as string) item")
+    root, size = lk.new_lake(spark).root, []
+    rows.write.parquet(f"{root}/default")
+    lk.overwrite(rows, f"{root}/layer")
+    lk.append(rows, f"{root}/appended")
+    for name in ("default", "layer", "appended"):
+        files = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/{name}").select("_metadata.file_path", "_metadata.file_size")
+        size.append(sum(r.file_size for r in files.distinct().collect()))
+    assert max(size[1:]) < 0.9 * size[0]
