@@ -10,15 +10,19 @@ calibrated by language.  Null and empty texts get the score of no response.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.labelled import MAX_ROWS, calibrated, held_out, learning_rows, sigmoid
+from shelfcast.llm.labelled import calibrated, held_out, learning_rows, sigmoid
 from shelfcast.llm.text_arrays import Texts, byte_hash, split_where, texts_of
 from shelfcast.sources.tables import read_table
 
@@ -35,6 +39,12 @@ PARTS = 1 + len(STEMS)
 #: copies of one text would make it look telling.
 MIN_SHARE = 0.0025
 THRESHOLD = 0.7
+#: Labelled texts that one task learns from, about.
+PART_TEXTS = 8000
+#: Hashed words, labels and languages of some texts.
+Part = tuple[list[np.ndarray], np.ndarray, list[str | None]]
+#: Weights, their summed squared slopes, the random generator, and how many parts were added up.
+State = tuple[dict, dict, np.random.Generator, int]
 _GAP = np.ones(256, bool)
 _GAP[ord("a"):ord("z") + 1] = False
 _GAP[0x80:] = False
@@ -88,93 +98,135 @@ class ToxicityModel:
         return sigmoid(self.slope * self.raw(*word_ids(texts)) + self.shift)
 
 
+def _occurrences(part: Part) -> np.ndarray:
+    """In how many texts of either label each hashed word stands."""
+    seen_by = np.zeros((2, BUCKETS))
+    for i, t in enumerate(part[0]):
+        if i % 5 != 4:
+            seen_by[int(part[1][i]), np.unique(t)] += 1
+    return seen_by
+
+
+def _epoch(part: Part, place: np.ndarray, state: State, batch: int, rate: float) -> State:
+    """The state after one pass over the texts of ``part``."""
+    texts, label, _ = part
+    values, seen, random, _ = deepcopy(state)
+    table, table_seen = values["table"], seen["table"]
+    filters = {w: values[w] for w in WIDTHS}
+    filter_bias, output, bias = values["filter_bias"], values["output"], values["bias"]
+
+    def step(name, value, slope):
+        seen[name] += slope**2
+        value -= rate * slope / np.sqrt(seen[name])
+
+    learn = np.flatnonzero(np.arange(len(texts)) % 5 != 4)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    # Texts of like length share a batch, so that little is padding.
+    order = learn[np.argsort(sizes[learn] + random.integers(0, 20, len(learn)), kind="stable")]
+    parts, at = [], 0
+    while at < len(order):
+        longest = sizes[order[min(at + batch, len(order)) - 1]]
+        parts.append(order[at:at + int(np.clip(BATCH_WORDS // (longest + 1), 1, batch))])
+        at += len(parts[-1])
+    random.shuffle(parts)
+    for part in parts:
+        grid = np.zeros((len(part), sizes[part].max() + max(WIDTHS), PARTS), np.int32)
+        for i, t in enumerate(part):
+            grid[i, :sizes[t]] = place[texts[t]]
+        embedded = table[grid].sum(2)
+        length, at, best = grid.shape[1] - max(WIDTHS) + 1, [], []
+        for w in WIDTHS:
+            response = sum(embedded[:, j:j + length] @ filters[w][j] for j in range(w))
+            at.append(response.argmax(1))
+            best.append(np.take_along_axis(response, at[-1][:, None], 1)[:, 0])
+        hidden = np.concatenate(best, 1) + filter_bias
+        active = np.maximum(hidden, 0)
+        error = (sigmoid(active @ output + bias) - label[part]) / len(part)
+        back = error[:, None] * output * (hidden > 0)
+        ids, slopes = [], []
+        for i, w in enumerate(WIDTHS):
+            own, rows = back[:, i * FILTERS:(i + 1) * FILTERS], np.arange(len(part))[:, None]
+            change = np.zeros_like(filters[w])
+            for j in range(w):
+                word = grid[rows, at[i] + j]
+                change[j] = np.einsum("bf,bfe->ef", own, table[word].sum(2))
+                slope = own[:, :, None] * filters[w][j].T
+                for k in range(PARTS):
+                    ids.append(word[:, :, k].ravel())
+                    slopes.append(slope.reshape(-1, EMBEDDING))
+            step(w, filters[w], change)
+        hit, where = np.unique(np.concatenate(ids), return_inverse=True)
+        slope = np.concatenate(slopes)
+        total = np.stack([np.bincount(where, slope[:, e], len(hit)) for e in range(EMBEDDING)], 1)
+        total *= (hit > 0)[:, None]
+        table_seen[hit] += total**2
+        table[hit] -= rate * total / np.sqrt(table_seen[hit])
+        step("output", output, active.T @ error + 1e-4 * output)
+        step("filter_bias", filter_bias, back.sum(0))
+        step("bias", bias, error.sum(keepdims=True))
+    return values, seen, random, 1
+
+
+def _added(a: State, b: State) -> State:
+    return *({k: x[k] + y[k] for k in x} for x, y in zip(a[:2], b[:2])), a[2], a[3] + b[3]
+
+
+def _kept_back(part: Part, model: ToxicityModel) -> Counter:
+    """How many texts kept back have each language, label and score."""
+    texts, label, lang = part
+    rest = range(4, len(texts), 5)
+    if not rest:
+        return Counter()
+    raw = model.raw(np.concatenate([texts[i] for i in rest]), np.cumsum([0, *(len(texts[i]) for i in rest)]))
+    return Counter((lang[i] or "", int(label[i]), round(float(x), 3)) for i, x in zip(rest, raw))
+
+
 def fit(texts: list[np.ndarray], label: np.ndarray, lang: list[str | None], epochs: int = 10, batch: int = 32,
         rate: float = 0.05) -> ToxicityModel:
+    """``fit_parts`` on texts that are all here."""
+    return fit_parts(lambda task, add: task((texts, label, lang)), len(texts), epochs, batch, rate)
+
+
+def fit_parts(over_parts: Callable, n_texts: int, epochs: int = 10, batch: int = 32, rate: float = 0.05) -> ToxicityModel:
     """Adaptive gradient steps through the greatest responses; every fifth
     text is kept back to calibrate scores and thresholds.
 
+    ``over_parts(task, add)`` runs a task on each part of the texts and adds up what
+    they return.  In each epoch all parts start from the same model, and the next one
+    starts from the mean of theirs.
+
     Only greatest responses pass gradients on, so embeddings start with the
     words' log odds of standing in a toxic text as their first component."""
     random = np.random.default_rng(5)
-    seen_by = np.zeros((2, BUCKETS))
-    for i, t in enumerate(texts):
-        if i % 5 != 4:
-            seen_by[int(label[i]), np.unique(t)] += 1
+    seen_by = over_parts(_occurrences, np.add)
     seen_in = seen_by.sum(0)
     seen_in[0] = 0
-    known = np.flatnonzero(seen_in >= max(2, MIN_SHARE * len(texts)))
+    known = np.flatnonzero(seen_in >= max(2, MIN_SHARE * n_texts))
     place = np.zeros(BUCKETS, np.int32)
     place[known] = np.arange(1, len(known) + 1)
     table = random.normal(0, 0.3, (len(known) + 1, EMBEDDING))
     share = (seen_by + 1) / (seen_by.max(1, keepdims=True) + 2)
     table[1:, 0] = np.log(share[1] / share[0])[known] / PARTS
     table[0] = 0
-    filters = {w: random.normal(0, 0.4, (w, EMBEDDING, FILTERS)) for w in WIDTHS}
+    values = {"table": table} | {w: random.normal(0, 0.4, (w, EMBEDDING, FILTERS)) for w in WIDTHS}
     for w in WIDTHS:
-        filters[w][:, 0] = np.abs(filters[w][:, 0])
-    filter_bias, output, bias = np.zeros(len(WIDTHS) * FILTERS), random.normal(0, 0.3, len(WIDTHS) * FILTERS), np.array([-2.0])
-    table_seen, seen = np.full(table.shape, 1e-3), {}
-
-    def step(name, value, slope):
-        total = seen.setdefault(name, np.full(value.shape, 1e-3))
-        total += slope**2
-        value -= rate * slope / np.sqrt(total)
-
-    learn = np.flatnonzero(np.arange(len(texts)) % 5 != 4)
-    sizes = np.array([len(t) for t in texts], np.int64)
+        values[w][:, 0] = np.abs(values[w][:, 0])
+    values |= {"filter_bias": np.zeros(len(WIDTHS) * FILTERS), "output": random.normal(0, 0.3, len(WIDTHS) * FILTERS),
+               "bias": np.array([-2.0])}
+    state = values, {k: np.full(v.shape, 1e-3) for k, v in values.items()}, random, 1
     for _ in range(epochs):
-        # Texts of like length share a batch, so that little is padding.
-        order = learn[np.argsort(sizes[learn] + random.integers(0, 20, len(learn)), kind="stable")]
-        parts, at = [], 0
-        while at < len(order):
-            longest = sizes[order[min(at + batch, len(order)) - 1]]
-            parts.append(order[at:at + int(np.clip(BATCH_WORDS // (longest + 1), 1, batch))])
-            at += len(parts[-1])
-        random.shuffle(parts)
-        for part in parts:
-            grid = np.zeros((len(part), sizes[part].max() + max(WIDTHS), PARTS), np.int32)
-            for i, t in enumerate(part):
-                grid[i, :sizes[t]] = place[texts[t]]
-            embedded = table[grid].sum(2)
-            length, at, best = grid.shape[1] - max(WIDTHS) + 1, [], []
-            for w in WIDTHS:
-                response = sum(embedded[:, j:j + length] @ filters[w][j] for j in range(w))
-                at.append(response.argmax(1))
-                best.append(np.take_along_axis(response, at[-1][:, None], 1)[:, 0])
-            hidden = np.concatenate(best, 1) + filter_bias
-            active = np.maximum(hidden, 0)
-            error = (sigmoid(active @ output + bias) - label[part]) / len(part)
-            back = error[:, None] * output * (hidden > 0)
-            ids, slopes = [], []
-            for i, w in enumerate(WIDTHS):
-                own, rows = back[:, i * FILTERS:(i + 1) * FILTERS], np.arange(len(part))[:, None]
-                change = np.zeros_like(filters[w])
-                for j in range(w):
-                    word = grid[rows, at[i] + j]
-                    change[j] = np.einsum("bf,bfe->ef", own, table[word].sum(2))
-                    slope = own[:, :, None] * filters[w][j].T
-                    for k in range(PARTS):
-                        ids.append(word[:, :, k].ravel())
-                        slopes.append(slope.reshape(-1, EMBEDDING))
-                step(w, filters[w], change)
-            hit, where = np.unique(np.concatenate(ids), return_inverse=True)
-            slope = np.concatenate(slopes)
-            total = np.stack([np.bincount(where, slope[:, e], len(hit)) for e in range(EMBEDDING)], 1)
-            total *= (hit > 0)[:, None]
-            table_seen[hit] += total**2
-            table[hit] -= rate * total / np.sqrt(table_seen[hit])
-            step("output", output, active.T @ error + 1e-4 * output)
-            step("filter_bias", filter_bias, back.sum(0))
-            step("bias", bias, error.sum(keepdims=True))
-    model = ToxicityModel(place, table.astype(np.float32), {w: f.astype(np.float32) for w, f in filters.items()}, filter_bias, output, float(bias[0]))
-    rest = np.flatnonzero(np.arange(len(texts)) % 5 == 4)
-    if len(rest):
-        raw = model.raw(np.concatenate([texts[i] for i in rest]), np.concatenate([[0], np.cumsum(sizes[rest])]))
-        model.slope, model.shift = calibrated(raw, label[rest])
+        values, seen, random, n = over_parts(partial(_epoch, place=place, state=state, batch=batch, rate=rate), _added)
+        state = {k: v / n for k, v in values.items()}, {k: v / n for k, v in seen.items()}, random, 1
+    values = state[0]
+    model = ToxicityModel(place, values["table"].astype(np.float32), {w: values[w].astype(np.float32) for w in WIDTHS},
+                          values["filter_bias"], values["output"], float(values["bias"][0]))
+    if found := sorted(over_parts(partial(_kept_back, model=model), Counter.__add__).items()):
+        times = [n for _, n in found]
+        spoken, label, raw = (np.repeat(np.array(x), times) for x in zip(*(key for key, _ in found)))
+        model.slope, model.shift = calibrated(raw, label)
         scores = sigmoid(model.slope * raw + model.shift)
-        spoken = np.array([lang[i] or "" for i in rest])
         for name in np.unique(spoken):
-            model.thresholds[str(name)] = best_threshold(scores[spoken == name], label[rest][spoken == name])
+            model.thresholds[str(name)] = best_threshold(scores[spoken == name], label[spoken == name])
     return model
 
 
@@ -194,23 +246,33 @@ def with_lang(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", lang.cast("string").alias("lang"))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
-    """Fit to at most ``max_rows`` labelled texts; only hashed words leave the
-    tasks."""
+def train(docs: DataFrame, labels: DataFrame, part_texts: int = PART_TEXTS) -> ToxicityModel:
+    """Fit to all labelled texts, dealt to tasks of about ``part_texts``; only
+    weights and counts leave these."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, texts in texts_of(batch.column("text")):
                 ids, offsets = word_ids(texts)
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32) * PARTS), pa.array(ids.ravel(), pa.int32()))
+                lists = pa.array([ids[a:b].astype(np.int32).tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(lo, hi - lo) for c in ("doc_id", "lang", "label")), lists],
                     names=["doc_id", "lang", "label", "ids"])
-    rows = learning_rows(with_lang(docs), labels, "toxic", max_rows, ("doc_id", "text", "lang"))
-    table = rows.mapInArrow(
-        hashed, "doc_id long, lang string, label int, ids array<int>").toArrow().sort_by("doc_id")
-    texts = [x.values.to_numpy().reshape(-1, PARTS) for x in table.column("ids")]
-    return fit(texts, table.column("label").to_numpy().astype(float), table.column("lang").to_pylist())
+
+    def part(rows: Iterator) -> Iterator[Part]:
+        if rows := list(rows):
+            yield ([np.frombuffer(r.ids, np.int32).reshape(-1, PARTS) for r in rows], np.array([r.label for r in rows], float),
+                   [r.lang for r in rows])
+
+    rows = learning_rows(with_lang(docs), labels, "toxic", None, ("doc_id", "text", "lang"))
+    n = rows.count()
+    if not n:
+        return fit([], np.zeros(0), [])
+    dealt = rows.mapInArrow(hashed, "doc_id long, lang string, label int, ids binary").repartition(-(-n // part_texts), "doc_id")
+    parts = dealt.sortWithinPartitions("doc_id").rdd.mapPartitions(part).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_parts(lambda task, add: parts.map(task).treeReduce(add), n)
+    parts.unpersist()
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
-    mixing, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, suffix_dedup, toxicity,
+    labelled, mixing, ngram_join, packing, quality_classifier, quality_rules, sharding, substring_dedup, suffix_dedup, toxicity,
 )
 from shelfcast.llm.repeats import keyed
 
@@ -291,3 +291,22 @@ def test_toxicity_scores_ignore_the_texts_around():
     together = model.raw(*toxicity.word_ids(as_texts([t + "." for t in texts])))
     alone = [model.raw(ids, np.array([0, len(ids)]))[0] for ids in hashed]
     assert np.allclose(together, alone, atol=1e-4) and np.allclose(alone, [plain(ids) for ids in hashed], atol=1e-4)
+
+
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    """9,500 made-up texts, dealt to several tasks; none is left out for their number."""
+    docs = spark.range(9500).selectExpr("id doc_id", "if(id % 4 = 0, 'plain words and vile words ', 'plain words only ') || id text")
+    labels = docs.selectExpr("doc_id + 0 doc_id", "cast(doc_id % 4 = 0 as int) toxic").where(~labelled.held_out(F.col("doc_id")))
+    labels = labels.unionByName(spark.range(9500, 15_000).selectExpr("id doc_id", "1 toxic").where(~labelled.held_out(F.col("doc_id"))))
+    docs = docs.unionByName(spark.range(9500, 15_000).selectExpr("id doc_id", "'vile words ' || id text"))
+    learned, fit = [], toxicity.fit_parts
+
+    def counted(over_parts, n_texts, **settings):
+        learned.append((n_texts, over_parts(lambda part: len(part[0]), int.__add__)))
+        return fit(over_parts, n_texts, epochs=2)
+
+    monkeypatch.setattr(toxicity, "fit_parts", counted)
+    scored = toxicity.score(docs, toxicity.train(docs, labels, part_texts=3000))
+    assert learned == [(labels.count(),) * 2] and learned[0][0] > 8000
+    wrong = scored.where("held_out and (score >= 0.5) != (doc_id % 4 = 0 or doc_id >= 9500)")
+    assert wrong.count() == 0
