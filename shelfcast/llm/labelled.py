@@ -23,20 +23,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int | None = MAX_ROWS,
-                  columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
-    """``columns`` and ``label`` of at most ``max_rows`` labelled documents, the
-    same ones in each run, or of all with ``None``.  Rows without a usable label and those held out are
-    left out; of several labels for one document the greatest counts."""
-    chosen = (
+def usable_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of all labelled documents to learn from.  Rows without a
+    usable label and those held out are left out; of several labels for one
+    document the greatest counts."""
+    return (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out(F.col("doc_id")))
         .groupBy("doc_id").agg(F.max("label").alias("label")))
-    if max_rows is None:
-        return docs.select(*columns).join(chosen, "doc_id")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+
+def learning_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_ROWS) -> DataFrame:
+    """``doc_id, text, label`` of at most ``max_rows`` labelled documents, the same
+    ones in each run."""
+    chosen = usable_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # The chosen ids are at most max_rows, so they may be broadcast.
-    return docs.select(*columns).join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 @dataclass

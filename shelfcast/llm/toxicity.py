@@ -15,14 +15,15 @@ from collections.abc import Callable, Iterator
 from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.labelled import calibrated, held_out, learning_rows, sigmoid
+from shelfcast.llm.labelled import calibrated, held_out, sigmoid, usable_labels
 from shelfcast.llm.text_arrays import Texts, byte_hash, split_where, texts_of
 from shelfcast.sources.tables import read_table
 
@@ -100,16 +101,24 @@ class ToxicityModel:
 
 def _occurrences(part: Part) -> np.ndarray:
     """In how many texts of either label each hashed word stands."""
-    seen_by = np.zeros((2, BUCKETS))
+    seen_by = np.zeros((2, BUCKETS), np.int32)
     for i, t in enumerate(part[0]):
         if i % 5 != 4:
             seen_by[int(part[1][i]), np.unique(t)] += 1
     return seen_by
 
 
-def _epoch(part: Part, place: np.ndarray, state: State, batch: int, rate: float) -> State:
-    """The state after one pass over the texts of ``part``."""
+def _places(known: np.ndarray) -> np.ndarray:
+    """For each hashed word its row among the embeddings of the ``known`` ones, or 0."""
+    place = np.zeros(BUCKETS, np.int32)
+    place[known] = np.arange(1, len(known) + 1)
+    return place
+
+
+def _epoch(part: Part, known: np.ndarray, state: State, batch: int, rate: float) -> State:
+    """The state after one pass over the texts of ``part``, in the precision of ``state``."""
     texts, label, _ = part
+    place = _places(known)
     values, seen, random, _ = deepcopy(state)
     table, table_seen = values["table"], seen["table"]
     filters = {w: values[w] for w in WIDTHS}
@@ -201,9 +210,7 @@ def fit_parts(over_parts: Callable, n_texts: int, epochs: int = 10, batch: int =
     seen_by = over_parts(_occurrences, np.add)
     seen_in = seen_by.sum(0)
     seen_in[0] = 0
-    known = np.flatnonzero(seen_in >= max(2, MIN_SHARE * n_texts))
-    place = np.zeros(BUCKETS, np.int32)
-    place[known] = np.arange(1, len(known) + 1)
+    known = np.flatnonzero(seen_in >= max(2, MIN_SHARE * n_texts)).astype(np.int32)
     table = random.normal(0, 0.3, (len(known) + 1, EMBEDDING))
     share = (seen_by + 1) / (seen_by.max(1, keepdims=True) + 2)
     table[1:, 0] = np.log(share[1] / share[0])[known] / PARTS
@@ -213,12 +220,15 @@ def fit_parts(over_parts: Callable, n_texts: int, epochs: int = 10, batch: int =
         values[w][:, 0] = np.abs(values[w][:, 0])
     values |= {"filter_bias": np.zeros(len(WIDTHS) * FILTERS), "output": random.normal(0, 0.3, len(WIDTHS) * FILTERS),
                "bias": np.array([-2.0])}
-    state = values, {k: np.full(v.shape, 1e-3) for k, v in values.items()}, random, 1
+    # Each part sends its weights in each epoch: with many parts, short floats halve what is moved.
+    precision = np.float32 if n_texts > PART_TEXTS else np.float64
+    values = {k: v.astype(precision) for k, v in values.items()}
+    state = values, {k: np.full(v.shape, 1e-3, precision) for k, v in values.items()}, random, 1
     for _ in range(epochs):
-        values, seen, random, n = over_parts(partial(_epoch, place=place, state=state, batch=batch, rate=rate), _added)
+        values, seen, random, n = over_parts(partial(_epoch, known=known, state=state, batch=batch, rate=rate), _added)
         state = {k: v / n for k, v in values.items()}, {k: v / n for k, v in seen.items()}, random, 1
     values = state[0]
-    model = ToxicityModel(place, values["table"].astype(np.float32), {w: values[w].astype(np.float32) for w in WIDTHS},
+    model = ToxicityModel(_places(known), values["table"].astype(np.float32), {w: values[w].astype(np.float32) for w in WIDTHS},
                           values["filter_bias"], values["output"], float(values["bias"][0]))
     if found := sorted(over_parts(partial(_kept_back, model=model), Counter.__add__).items()):
         times = [n for _, n in found]
@@ -260,17 +270,30 @@ def train(docs: DataFrame, labels: DataFrame, part_texts: int = PART_TEXTS) -> T
                     names=["doc_id", "lang", "label", "ids"])
 
     def part(rows: Iterator) -> Iterator[Part]:
-        if rows := list(rows):
+        if rows := sorted(rows, key=attrgetter("doc_id")):
             yield ([np.frombuffer(r.ids, np.int32).reshape(-1, PARTS) for r in rows], np.array([r.label for r in rows], float),
                    [r.lang for r in rows])
 
-    rows = learning_rows(with_lang(docs), labels, "toxic", None, ("doc_id", "text", "lang"))
-    n = rows.count()
+    docs, chosen = with_lang(docs), usable_labels(labels, "toxic")
+    n = docs.join(chosen, "doc_id").count()
     if not n:
         return fit([], np.zeros(0), [])
-    dealt = rows.mapInArrow(hashed, "doc_id long, lang string, label int, ids binary").repartition(-(-n // part_texts), "doc_id")
-    parts = dealt.sortWithinPartitions("doc_id").rdd.mapPartitions(part).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_parts(lambda task, add: parts.map(task).treeReduce(add), n)
+    # Texts and labels are dealt to the parts together and meet there: texts move once and their longer hashes never.
+    n_parts = -(-n // part_texts)
+    dealt = (docs.where(~held_out(F.col("doc_id"))).withColumn("is_text", F.lit(True))
+             .unionByName(chosen.select(F.col("doc_id").cast("long").alias("doc_id"), "label"), allowMissingColumns=True)
+             .repartition(n_parts, "doc_id"))
+    rows = dealt.withColumn("label", F.max("label").over(Window.partitionBy("doc_id"))).where("is_text AND label IS NOT NULL")
+    texts = rows.mapInArrow(hashed, "doc_id long, lang string, label int, ids binary").rdd
+    parts = texts.coalesce(n_parts).mapPartitions(part).persist(StorageLevel.MEMORY_AND_DISK)
+    # A core adds up what its own parts return, so what is moved in an epoch doesn't grow with the texts.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+
+    def over_parts(task: Callable, add: Callable):
+        few = cores <= 16 and task is not _occurrences
+        return parts.map(task).coalesce(cores).treeReduce(add, depth=1 if few else 2)
+
+    model = fit_parts(over_parts, n)
     parts.unpersist()
     return model
 

@@ -310,3 +310,23 @@ def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
     assert learned == [(labels.count(),) * 2] and learned[0][0] > 8000
     wrong = scored.where("held_out and (score >= 0.5) != (doc_id % 4 = 0 or doc_id >= 9500)")
     assert wrong.count() == 0
+
+
+def test_toxicity_moves_little_in_each_epoch():
+    """Two made-up parts: what is sent to them and back holds weights of known words alone."""
+    import pickle
+
+    import numpy as np
+
+    texts = [np.full((3, toxicity.PARTS), 1 + i % 50, np.int32) for i in range(1000)]
+    part, moved = (texts, np.arange(1000) % 50 < 10, ["en"] * 1000), []
+
+    def over_parts(task, add):
+        found = [task(part), task(part)]
+        if getattr(task, "func", None) is toxicity._epoch:
+            moved.append(len(pickle.dumps(task)) + sum(len(pickle.dumps(x)) for x in found))
+        return add(*found)
+
+    toxicity.fit_parts(over_parts, 2 * toxicity.PART_TEXTS, epochs=2)
+    weights = 50 * toxicity.EMBEDDING + sum(toxicity.WIDTHS) * toxicity.EMBEDDING * toxicity.FILTERS
+    assert len(moved) == 2 and max(moved) < 3 * (2 * 4 * weights + 4000)
