@@ -11,7 +11,7 @@ from shelfcast.operators import cleaning, ingest
 from shelfcast.plans import etl
 from shelfcast.settings import EXPECTED_HEADER, LEGACY_HEADER
 from shelfcast.sources import lake as lk
-from shelfcast.sources.landed_csv import read_sales_csv
+from shelfcast.sources.landed_csv import read_csv_folder, read_sales_csv
 from tests.fixtures import GOLDEN_CSV, manifest_df
 
 
@@ -51,6 +51,21 @@ def test_reordered_header_is_refused(spark):
         read_sales_csv(spark, path).collect()
 
 
+def test_files_are_scanned_once_for_their_headers(spark, tmp_path):
+    """The manifest outlives the invented file, and lines are numbered where they are read."""
+    path = _write(tmp_path, "pos.csv", EXPECTED_HEADER + "\n05-01-2024,1,2,1.5,0,1,2,3,4\n12-01-2024,1,2,2.5,0,1,2,3,4\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, manifest = read_csv_folder(spark, str(tmp_path))
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.line_no, r.Weekly_Sales) for r in rows.collect()) == [(2, 1.5), (3, 2.5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    os.remove(path)
+    assert [r.header for r in manifest.collect()] == [EXPECTED_HEADER]
+
+
 def test_latest_forecast_folder(spark):
     lake = lk.new_lake(spark)
     assert lk.read_latest_forecast_folder(spark, lake.forecasts).count() == 0
